@@ -130,11 +130,11 @@ class GridSearchResult:
 
 
 def grid_search(spark: SparkSession, df: DataFrame, label: str, features: Sequence[str], estimator,
-                grid: dict[str, list], fold_col: str, parallelism: int = 4,
+                grid: dict[str, list], fold_col: str, folds: int = 5, parallelism: int = 4,
                 column_names: dict[str, str] | None = None) -> GridSearchResult:
     """Cross-validate every grid point on ROC AUC of the class-1 probability.
 
-    Folds come from ``fold_col`` (the same for every point).  Returns the best
+    Folds come from ``fold_col``, numbered 0..folds-1 (the same for every point).  Returns the best
     point refit on all rows, and a table of every point's mean AUC with the
     best flagged (ties go to the earliest point in grid order).
     """
@@ -143,7 +143,7 @@ def grid_search(spark: SparkSession, df: DataFrame, label: str, features: Sequen
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol=fold_col, parallelism=parallelism)
+                        foldCol=fold_col, numFolds=folds, parallelism=parallelism)
     fitted = cv.fit(df)
     metrics = list(fitted.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
