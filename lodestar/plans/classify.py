@@ -10,6 +10,8 @@ re-running the preparation.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -44,6 +46,22 @@ GRID_PARALLELISM = 4
 _GRID_NAMES = {"maxBins": "max_bins", "maxDepth": "max_depth", "impurity": "impurity", "maxIter": "max_iter"}
 
 
+_SESSION_RESULTS: dict[tuple, object] = {}
+
+
+def session_result(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], object]):
+    """Compute a result once per Spark application and tables folder, then reuse it.
+
+    The fitting data, the cross-validation of each grid and the saved boosted
+    model are each needed by several jobs; within one application they are
+    built once.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), name)
+    if key not in _SESSION_RESULTS:
+        _SESSION_RESULTS[key] = build()
+    return _SESSION_RESULTS[key]
+
+
 @dataclass
 class ClassifierData:
     fit: DataFrame
@@ -53,6 +71,10 @@ class ClassifierData:
 
 def classifier_data(spark: SparkSession, tables_dir: str) -> ClassifierData:
     """Complete train-side rows split into a fitting share (with CV folds) and a test share."""
+    return session_result(spark, tables_dir, "classifier-data", lambda: build_classifier_data(spark, tables_dir))
+
+
+def build_classifier_data(spark: SparkSession, tables_dir: str) -> ClassifierData:
     checkpoint_root(spark)
     train_side = split_survey(spark, tables_dir).filter(F.col("split") == "train")
     complete = feature_rows_filter() & F.col(LABEL).isNotNull()
@@ -119,26 +141,37 @@ def train_and_save_boosted(spark: SparkSession, tables_dir: str, path: str | Non
     return SavedModel(model=model, path=target, data=data)
 
 
+def saved_boosted_model(spark: SparkSession, tables_dir: str) -> SavedModel:
+    """The boosted model of this tables folder, trained and saved once per application."""
+    return session_result(spark, tables_dir, "boosted-model", lambda: train_and_save_boosted(spark, tables_dir))
+
+
 def train_boosted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees' per-class test report; the fitted model is saved for the scorers."""
-    saved = train_and_save_boosted(spark, tables_dir)
+    saved = saved_boosted_model(spark, tables_dir)
     return test_report(saved.model, saved.data.test)
 
 
 def tree_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | None = None) -> GridSearchResult:
-    data = data or classifier_data(spark, tables_dir)
+    if data is None:
+        return session_result(spark, tables_dir, "tree-grid",
+                              lambda: tree_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
     return grid_search(spark, data.fit, LABEL, SURVEY_FEATURES, decision_tree(), TREE_GRID, "fold",
                        FOLDS, GRID_PARALLELISM, _GRID_NAMES)
 
 
 def forest_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | None = None) -> GridSearchResult:
-    data = data or classifier_data(spark, tables_dir)
+    if data is None:
+        return session_result(spark, tables_dir, "forest-grid",
+                              lambda: forest_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
     return grid_search(spark, data.fit, LABEL, SURVEY_FEATURES, random_forest(num_trees=2, seed=0), FOREST_GRID,
                        "fold", FOLDS, GRID_PARALLELISM, _GRID_NAMES)
 
 
 def boosted_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | None = None) -> GridSearchResult:
-    data = data or classifier_data(spark, tables_dir)
+    if data is None:
+        return session_result(spark, tables_dir, "boosted-grid",
+                              lambda: boosted_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
     return grid_search(spark, data.fit, LABEL, SURVEY_FEATURES, boosted_trees(), BOOSTED_GRID, "fold",
                        FOLDS, GRID_PARALLELISM, _GRID_NAMES)
 
@@ -161,19 +194,19 @@ def boosted_grid_search_results(spark: SparkSession, tables_dir: str) -> DataFra
 def tune_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best tree of the 40-point grid, refit on the fitting share; per-class test report."""
     data = classifier_data(spark, tables_dir)
-    return test_report(tree_grid(spark, tables_dir, data).model, data.test)
+    return test_report(tree_grid(spark, tables_dir).model, data.test)
 
 
 def tune_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best two-tree forest of the 40-point grid; per-class test report."""
     data = classifier_data(spark, tables_dir)
-    return test_report(forest_grid(spark, tables_dir, data).model, data.test)
+    return test_report(forest_grid(spark, tables_dir).model, data.test)
 
 
 def tune_boosted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best boosted model of the 18-point grid; per-class test report."""
     data = classifier_data(spark, tables_dir)
-    return test_report(boosted_grid(spark, tables_dir, data).model, data.test)
+    return test_report(boosted_grid(spark, tables_dir).model, data.test)
 
 
 def holdout_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,14 +223,14 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str
 
 def score_survey_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved boosted model applied to the holdout rows: index, label value and P(label 1.0)."""
-    saved = train_and_save_boosted(spark, tables_dir)
+    saved = saved_boosted_model(spark, tables_dir)
     scored = score_with_saved_model(spark, tables_dir, saved.path)
     return scored.select("id", "prediction", "predicted_label", "probability_1")
 
 
 def holdout_auc_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC, accuracy and majority share of the saved boosted model on labelled holdout rows."""
-    saved = train_and_save_boosted(spark, tables_dir)
+    saved = saved_boosted_model(spark, tables_dir)
     scored = score_with_saved_model(spark, tables_dir, saved.path).filter(F.col(LABEL).isNotNull())
     auc = roc_auc(scored, F.col(LABEL) == 1.0, "probability_1").select("auc").scalar()
     acc = accuracy_summary(scored, LABEL, "predicted_label")
