@@ -16,10 +16,11 @@ from lodestar.functions.hashing import unit_hash_sql
 from lodestar.operators.ordering import add_row_id, union_all
 from lodestar.operators.sampling import fold_sides, kfold_split, per_user_holdout, random_split
 from lodestar.session import read_table, work_path
-from lodestar.sources.csv import write_tsv_sets
+from lodestar.sources.csv import read_tsv_sets, write_tsv_sets
 from lodestar.sources.text import IngestResult, ingest_lines
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "unix_ts", "seq"]
+RATING_SCHEMA = "user_id bigint, movie_id bigint, rating int, unix_ts bigint, seq bigint"
 FILE_ORDER = ["seq", "user_id", "movie_id"]
 FOLDS = 5
 RECOMMEND_SPLIT_SEED = 1
@@ -97,6 +98,19 @@ INGEST_RATING_LINES_SQL = (
     "WHERE k >= 4 AND u IS NOT NULL AND m IS NOT NULL AND r IS NOT NULL AND ts IS NOT NULL")
 
 
+MOVIE_RATING_STATS_SQL = (
+    f"WITH r AS ({_RATED_SQL}), s AS (SELECT movie_id, count(*) AS ratings, count(DISTINCT user_id) AS raters, "
+    "avg(rating) AS mean_rating, min(unix_ts) AS first_ts, max(unix_ts) AS last_ts FROM r GROUP BY movie_id) "
+    "SELECT s.movie_id, m.title, s.ratings, s.raters, s.mean_rating, s.first_ts, s.last_ts "
+    "FROM s LEFT JOIN movies m USING (movie_id)")
+
+USER_ACTIVITY_SUMMARY_SQL = (
+    f"WITH r AS ({_RATED_SQL}), p AS (SELECT user_id, movie_id, count(*) AS k FROM r GROUP BY 1, 2) "
+    "SELECT r.user_id, count(*) AS ratings, count(DISTINCT r.movie_id) AS movies, "
+    "(SELECT count(*) FROM p WHERE p.user_id = r.user_id AND p.k > 1) AS rerated_movies, avg(rating) AS mean_rating, "
+    "min(unix_ts) AS first_ts, max(unix_ts) AS last_ts FROM r GROUP BY r.user_id")
+
+
 def ratings_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_ratings").select(*RATING_COLUMNS)
 
@@ -133,11 +147,11 @@ def fold_sets(spark: SparkSession, tables_dir: str, k: int = FOLDS) -> DataFrame
 
 
 def make_rating_folds(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the ten base/test sets of five file-order folds; return their rows."""
-    sets = fold_sets(spark, tables_dir)
-    write_tsv_sets(sets, path or work_path(spark, "rating-folds"), ["fold", "side"], ["user_id", "movie_id"],
-                   RATING_COLUMNS)
-    return sets
+    """Write the ten base/test sets of five file-order folds; return their rows as written."""
+    target = path or work_path(spark, "rating-folds")
+    write_tsv_sets(fold_sets(spark, tables_dir), target, ["fold", "side"], ["user_id", "movie_id"], RATING_COLUMNS)
+    back = read_tsv_sets(spark, target, RATING_SCHEMA)
+    return back.select(F.col("fold").cast("int").alias("fold"), "side", *RATING_COLUMNS)
 
 
 def user_holdout_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,11 +163,11 @@ def user_holdout_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def make_user_holdouts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the base and test sets of both per-user holdouts; return their rows."""
-    sets = user_holdout_sets(spark, tables_dir)
-    write_tsv_sets(sets, path or work_path(spark, "user-holdouts"), ["holdout", "side"], ["user_id", "movie_id"],
+    """Write the base and test sets of both per-user holdouts; return their rows as written."""
+    target = path or work_path(spark, "user-holdouts")
+    write_tsv_sets(user_holdout_sets(spark, tables_dir), target, ["holdout", "side"], ["user_id", "movie_id"],
                    RATING_COLUMNS)
-    return sets
+    return read_tsv_sets(spark, target, RATING_SCHEMA).select("holdout", "side", *RATING_COLUMNS)
 
 
 def latest_rating_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,3 +276,32 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the valid rating lines, as written to the typed table."""
     out = ingest_rating_lines_to(spark, tables_dir)
     return spark.read.parquet(out.rows_path)
+
+
+def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rated movie: rated rows, distinct raters, mean rating, first and last time, and its title.
+
+    Exact copies count once; re-ratings count as separate rows.  The per-movie
+    aggregate is combined map-side, so a very popular movie is pre-summed in
+    every task before the shuffle; the catalog join is a plain left join.
+    """
+    rated = rated_rows(ratings_raw(spark, tables_dir))
+    stats = rated.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("raters"),
+        F.avg("rating").alias("mean_rating"), F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"))
+    movies = read_table(spark, tables_dir, "movies").select("movie_id", "title")
+    return stats.join(movies, "movie_id", "left").select(
+        "movie_id", "title", "ratings", "raters", "mean_rating", "first_ts", "last_ts")
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rating user: rated rows, distinct movies, movies rated more than once, mean rating, time span."""
+    rated = rated_rows(ratings_raw(spark, tables_dir))
+    pairs = rated.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("rating").alias("rating_sum"),
+        F.min("unix_ts").alias("first_ts"), F.max("unix_ts").alias("last_ts"))
+    return pairs.groupBy("user_id").agg(
+        F.sum("k").alias("ratings"), F.count(F.lit(1)).alias("movies"),
+        F.count(F.when(F.col("k") > 1, 1)).alias("rerated_movies"),
+        (F.sum("rating_sum") / F.sum("k")).alias("mean_rating"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import unit_hash_sql
@@ -81,6 +81,10 @@ ASSEMBLE_SURVEY_FEATURES_SQL = (
     f"SELECT row_no, [{', '.join(SURVEY_FEATURES)}] AS features, {LABEL} FROM ({_PARSED_SQL}) "
     f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in SURVEY_FEATURES)}")
 
+SURVEY_SPLIT_BALANCE_SQL = (
+    f"WITH s AS ({_SPLIT_SQL}) SELECT split, {LABEL}, count(*) AS row_count, "
+    f"count(*) / sum(count(*)) OVER (PARTITION BY split) AS share FROM s GROUP BY split, {LABEL}")
+
 PREPARE_SURVEY_SPLIT_SQL = f"SELECT id, row_no, split, {', '.join(SURVEY_COLUMNS)} FROM ({_SPLIT_SQL})"
 
 
@@ -191,15 +195,17 @@ def write_survey_split(spark: SparkSession, tables_dir: str, path: str | None =
                        seed: int = SPLIT_SEED) -> PreparedSplit:
     """Parse, number and split the survey; write both sides as CSV folders; check disjointness.
 
-    The rows returned are read back from the written folders, so later steps
-    use exactly what was handed over, and the plan's lineage ends there.
+    One job writes both sides (``split=train`` and ``split=holdout`` folders),
+    so the numbering and split run once.  The rows returned are read back from
+    the written folders, so later steps use exactly what was handed over and
+    the plan's lineage ends there.
     """
     base = path or work_path(spark, "survey-split")
     rows = split_survey(spark, tables_dir, seed)
     cols = ["id", "row_no", *SURVEY_COLUMNS]
-    train_path, holdout_path = f"{base}/train", f"{base}/holdout"
-    write_csv(rows.filter(F.col("split") == "train").select(*cols), train_path, mode="error")
-    write_csv(rows.filter(F.col("split") == "holdout").select(*cols), holdout_path, mode="error")
+    (rows.select(*cols, "split").write.mode("error").partitionBy("split")
+     .option("header", "true").csv(base))
+    train_path, holdout_path = f"{base}/split=train", f"{base}/split=holdout"
     train = read_csv(spark, train_path, schema=PREPARED_SCHEMA, multi_line=False)
     holdout = read_csv(spark, holdout_path, schema=PREPARED_SCHEMA, multi_line=False)
     overlap = split_overlap(train, holdout, "id")
@@ -214,3 +220,15 @@ def prepare_survey_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     if prepared.overlap.limit(1).count():
         raise ValueError("the two sides of the survey split share an id")
     return prepared.rows
+
+
+def survey_split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and class share of each smoker value (NULL included) on each side of the split.
+
+    A check that the stratified split kept the class mix: the train and
+    holdout shares of 0 and 1 should agree, and NULL labels sit in holdout.
+    """
+    split = split_survey(spark, tables_dir)
+    counts = split.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("row_count"))
+    side = Window.partitionBy("split")
+    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(side))

@@ -51,3 +51,8 @@ def write_tsv_sets(df: DataFrame, path: str, set_cols: Sequence[str], sort_cols:
     (ordered.write.mode(mode).partitionBy(*set_cols).option("sep", "\t").option("header", "false")
      .csv(path))
     return path
+
+
+def read_tsv_sets(spark: SparkSession, path: str, value_schema: str) -> DataFrame:
+    """Read back folders written by ``write_tsv_sets``; set columns come from the folder names."""
+    return spark.read.schema(value_schema).option("sep", "\t").option("header", "false").csv(path)

@@ -26,6 +26,9 @@ CASES = [
     (ratings.rule_prediction_rmse, ratings.RULE_PREDICTION_RMSE_SQL),
     (ratings.make_rating_folds, ratings.MAKE_RATING_FOLDS_SQL),
     (ratings.make_user_holdouts, ratings.MAKE_USER_HOLDOUTS_SQL),
+    (ratings.movie_rating_stats, ratings.MOVIE_RATING_STATS_SQL),
+    (ratings.user_activity_summary, ratings.USER_ACTIVITY_SUMMARY_SQL),
+    (survey.survey_split_balance, survey.SURVEY_SPLIT_BALANCE_SQL),
     (messages.decode_survey_messages, messages.DECODE_SURVEY_MESSAGES_SQL),
     (messages.distinct_topic_messages, messages.DISTINCT_TOPIC_MESSAGES_SQL),
 ]
