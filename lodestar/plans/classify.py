@@ -4,8 +4,8 @@ Input rows are the train side of the stratified survey split whose 21
 answers and label are all numbers.  They are split again about 80/20 (seed 1,
 hashed on the id) into a fitting share and a test share; cross-validation
 folds (seed 2) are drawn on the fitting share.  The input is checkpointed once
-so that the many fits of a grid search read materialized rows instead of
-re-running the preparation.
+(written once as a table under the shared folder) so that the many fits of
+a grid search read materialized rows instead of re-running the preparation.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from lodestar.operators.classifiers import (
 from lodestar.operators.metrics import accuracy_summary, class_report, roc_auc
 from lodestar.operators.sampling import hash_folds, random_split
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, feature_rows_filter, split_survey
-from lodestar.session import checkpoint_root, work_path
+from lodestar.session import materialize, work_path
 
 FIT_SPLIT_SEED = 1
 FOLD_SEED = 2
@@ -75,14 +75,13 @@ def classifier_data(spark: SparkSession, tables_dir: str) -> ClassifierData:
 
 
 def build_classifier_data(spark: SparkSession, tables_dir: str) -> ClassifierData:
-    checkpoint_root(spark)
     train_side = split_survey(spark, tables_dir).filter(F.col("split") == "train")
     complete = feature_rows_filter() & F.col(LABEL).isNotNull()
     counts = train_side.agg(F.sum(complete.cast("long")).alias("kept_rows"),
                             F.sum((~complete).cast("long")).alias("excluded_rows"))
     rows = train_side.filter(complete).select("id", *SURVEY_FEATURES, LABEL)
     rows = random_split(rows, "id", (0.8, 0.2), seed=FIT_SPLIT_SEED, name="share", labels=("fit", "test"))
-    rows = hash_folds(rows, "id", FOLDS, seed=FOLD_SEED, name="fold").checkpoint()
+    rows = materialize(spark, hash_folds(rows, "id", FOLDS, seed=FOLD_SEED, name="fold"), "classifier-rows")
     fit = rows.filter(F.col("share") == "fit").drop("share")
     test = rows.filter(F.col("share") == "test").drop("share", "fold")
     return ClassifierData(fit=fit, test=test, counts=counts)

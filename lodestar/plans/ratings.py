@@ -133,7 +133,8 @@ def random_split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_file_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free position 0..n-1 of every rating row in export order."""
-    return add_row_id(ratings_raw(spark, tables_dir), FILE_ORDER, "pos").select("pos", "seq", "user_id", "movie_id")
+    keys = ratings_raw(spark, tables_dir).select(*FILE_ORDER)
+    return add_row_id(keys, FILE_ORDER, "pos").select("pos", "seq", "user_id", "movie_id")
 
 
 def rating_folds(spark: SparkSession, tables_dir: str, k: int = FOLDS) -> DataFrame:

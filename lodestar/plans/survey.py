@@ -109,14 +109,18 @@ def survey_bad_cells_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free ids 0..n-1 in file order (row_no); exact repeats get consecutive ids."""
-    raw = survey_raw(spark, tables_dir)
-    return add_row_id(raw, ["row_no"], "id").select("id", "row_no")
+    # Only row_no is reported, so only row_no travels through the numbering shuffle.
+    return add_row_id(survey_raw(spark, tables_dir).select("row_no"), ["row_no"], "id")
 
 
 def survey_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed survey rows with their file-order id."""
-    raw = survey_raw(spark, tables_dir).select("row_no", *SURVEY_COLUMNS)
-    return cast_numeric(add_row_id(raw, ["row_no"], "id"), SURVEY_COLUMNS)
+    """Parsed survey rows with their file-order id.
+
+    Cells are parsed before numbering: the copy collapse and the ordering
+    then work on doubles rather than text, and rows that parse alike are
+    interchangeable in the output anyway.
+    """
+    return add_row_id(parse_survey(survey_raw(spark, tables_dir)), ["row_no"], "id")
 
 
 def split_survey(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED) -> DataFrame:

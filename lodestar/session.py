@@ -74,3 +74,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str):
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage before work that reads the same rows many times
+    (grid searches, fold loops).  Unlike ``Dataset.checkpoint``, the plan is
+    computed once, and the copy is columnar, so later reads prune columns.
+    """
+    path = work_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
