@@ -133,6 +133,16 @@ def sort_rows(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def sort_ratings(df: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """Ratings sorted numerically by user, then item, as split files are written."""
+    return sort_rows(df, user, item)
+
+
+def union_splits(*dfs: DataFrame) -> DataFrame:
+    """Bag union of split sides (for example the folds around a test fold); duplicates kept."""
+    return union_all(*dfs)
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name; duplicates are kept."""
     if not dfs:

@@ -134,13 +134,14 @@ class StreamRun:
 
 
 def start_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str, fmt: str = "parquet",
-                 dedup_delay: str = DEDUP_DELAY, available_now: bool = True):
+                 dedup_delay: str = DEDUP_DELAY, available_now: bool = True,
+                 max_files_per_trigger: int | None = None):
     """Start the scoring stream and its quarantine stream; return both queries.
 
     The model is loaded once, on the driver, when the query is built.
     """
     model = load_model(model_path)
-    messages = read_messages(spark, source, fmt=fmt)
+    messages = read_messages(spark, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     decoded = decode_messages(messages)
     unique = (decoded.valid.withWatermark("published_at", dedup_delay)
               .dropDuplicatesWithinWatermark(MESSAGE_KEYS))
@@ -155,9 +156,10 @@ def start_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str
 
 
 def run_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str, fmt: str = "parquet",
-               timeout_seconds: int = 600) -> StreamRun:
+               timeout_seconds: int = 600, max_files_per_trigger: int | None = None) -> StreamRun:
     """Process everything available in the source, then stop; rerunning resumes from the checkpoint."""
-    run, queries = start_scorer(spark, source, model_path, out_dir, fmt=fmt, available_now=True)
+    run, queries = start_scorer(spark, source, model_path, out_dir, fmt=fmt, available_now=True,
+                                max_files_per_trigger=max_files_per_trigger)
     for q in queries:
         if not q.awaitTermination(timeout_seconds):
             q.stop()

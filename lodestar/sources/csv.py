@@ -56,3 +56,10 @@ def write_tsv_sets(df: DataFrame, path: str, set_cols: Sequence[str], sort_cols:
 def read_tsv_sets(spark: SparkSession, path: str, value_schema: str) -> DataFrame:
     """Read back folders written by ``write_tsv_sets``; set columns come from the folder names."""
     return spark.read.schema(value_schema).option("sep", "\t").option("header", "false").csv(path)
+
+
+def write_splits(df: DataFrame, path: str, split_col: str, user: str = "user_id", item: str = "movie_id",
+                 mode: str = "error") -> str:
+    """Write each side of a ratings split as a headerless TSV folder, sorted by user then item."""
+    values = [c for c in df.columns if c != split_col]
+    return write_tsv_sets(df, path, [split_col], [user, item], values, mode=mode)

@@ -71,8 +71,17 @@ def distinct_messages(df: DataFrame, keys: Sequence[str] = ("topic_partition", "
                                  F.count(F.lit(1)).alias("copies"))
 
 
-def _file_source(spark: SparkSession, path: str, fmt: str, schema):
+def score_stream(model, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Score each record with a fitted pipeline, without state; works on a batch or a stream."""
+    from lodestar.operators.classifiers import score
+
+    return score(model, records).select(*keep, "prediction", "predicted_label", "probability_1")
+
+
+def _file_source(spark: SparkSession, path: str, fmt: str, schema, max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         # A file source watches a folder; narrow it to the one file.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
@@ -82,7 +91,7 @@ def _file_source(spark: SparkSession, path: str, fmt: str, schema):
 
 def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", schema=None,
                   topic: str | None = None, starting_offsets: str = "earliest",
-                  options: dict | None = None) -> DataFrame:
+                  options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a message source as a stream.
 
     ``fmt="kafka"`` reads ``topic`` from the brokers in ``source`` (the
@@ -97,7 +106,7 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", schema
                              F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value"))
     if schema is None:
         schema = spark.read.format(fmt).load(source).schema
-    return _file_source(spark, source, fmt, schema)
+    return _file_source(spark, source, fmt, schema, max_files_per_trigger)
 
 
 def write_messages(df: DataFrame, sink: str, checkpoint: str, fmt: str = "json", topic: str | None = None,

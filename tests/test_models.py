@@ -72,3 +72,25 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, small):
     expected = sorted(tuple(r) for r in score(saved.model, batch).select("topic_partition", "msg_offset", "id", "prediction").collect())
     assert first == expected
     assert run.quarantine(spark).count() > 0
+
+
+def test_redelivered_messages_collapse_across_micro_batches(spark, small):
+    import glob
+    import shutil
+
+    saved = classify.train_and_save_boosted(spark, small)
+    raw = messages.messages_raw(spark, small).orderBy("topic_partition", "msg_offset").limit(40)
+    staging = os.path.join(tempfile.mkdtemp(prefix="lodestar-stage-"), "m")
+    raw.coalesce(1).write.parquet(staging)
+    part = glob.glob(os.path.join(staging, "part-*.parquet"))[0]
+    folder = tempfile.mkdtemp(prefix="lodestar-topic-")
+    # the same messages delivered twice, in two files read by separate micro-batches
+    for i in range(2):
+        shutil.copy(part, os.path.join(folder, f"part-{i}.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="lodestar-stream-"), "run")
+    run = messages.run_scorer(spark, folder, saved.path, out, max_files_per_trigger=1)
+    keys = run.predictions(spark).select("topic_partition", "msg_offset")
+    assert keys.count() == keys.distinct().count()
+    expected = messages.decode_messages(spark.read.parquet(staging)).valid.select(
+        "topic_partition", "msg_offset").distinct().count()
+    assert keys.count() == expected > 0

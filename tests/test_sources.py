@@ -70,3 +70,33 @@ def test_survey_feature_order():
     assert len(SURVEY_FEATURES) == 21
     assert SURVEY_FEATURES[0] == "Diabetes_012" and SURVEY_FEATURES[-1] == "Income"
     assert "Smoker" not in SURVEY_FEATURES
+
+
+def test_read_ratings_text_files(spark):
+    from lodestar.sources.text import read_ratings
+    folder = tempfile.mkdtemp(prefix="lodestar-lines-")
+    with open(os.path.join(folder, "part-0.tsv"), "w") as f:
+        f.write("1\t10\t5\t900000001\n1\t11\t3\t900000002\textra\n")
+    got = sorted(tuple(r) for r in read_ratings(spark, folder).collect())
+    assert got == [(1, 10, 5, 900000001), (1, 11, 3, 900000002)]
+    with open(os.path.join(folder, "part-1.tsv"), "w") as f:
+        f.write("2\t10\n")
+    with pytest.raises(ValueError):
+        read_ratings(spark, folder, on_error="fail")
+    assert read_ratings(spark, folder, on_error="drop").count() == 2
+
+
+def test_write_splits_round_trip(spark):
+    from lodestar.sources.csv import read_tsv_sets, write_splits
+    rows = [(2, 5, 3, 1, "test"), (1, 9, 4, 2, "base"), (1, 2, None, 3, "base"), (1, 2, None, 3, "base")]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, seq long, side string")
+    path = os.path.join(tempfile.mkdtemp(prefix="lodestar-splits-"), "sets")
+    write_splits(df, path, "side")
+    back = read_tsv_sets(spark, path, "user_id long, movie_id long, rating int, seq long")
+    assert sorted(tuple(r) for r in back.select("user_id", "movie_id", "rating", "seq", "side").collect()) == \
+        sorted(rows, key=lambda r: tuple(str(x) for x in r))
+    base_lines = []
+    for name in sorted(os.listdir(os.path.join(path, "side=base"))):
+        if name.endswith(".csv"):
+            base_lines += open(os.path.join(path, "side=base", name)).read().splitlines()
+    assert [tuple(map(int, line.split("\t")[:2])) for line in base_lines] == [(1, 2), (1, 2), (1, 9)]
