@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -145,15 +146,72 @@ def grid_search(spark: SparkSession, df: DataFrame, label: str, features: Sequen
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
                         foldCol=fold_col, numFolds=folds, parallelism=parallelism)
     fitted = cv.fit(df)
-    metrics = list(fitted.avgMetrics)
+    table, best = _grid_table(spark, grid, points, list(fitted.avgMetrics), column_names)
+    return GridSearchResult(model=fitted.bestModel, table=table, best=points[best])
+
+
+def _grid_table(spark: SparkSession, grid: dict[str, list], points: list[dict], metrics: list[float],
+                column_names: dict[str, str] | None) -> tuple[DataFrame, int]:
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     names = column_names or {}
-    rows = []
-    for i, (p, m) in enumerate(zip(points, metrics)):
-        rows.append(tuple([p[k] for k in grid] + [float(m), i == best]))
-    fields = [names.get(k, k) for k in grid] + ["mean_auc", "is_best"]
+    rows = [tuple([p[k] for k in grid] + [float(m), i == best]) for i, (p, m) in enumerate(zip(points, metrics))]
     types = {int: "int", str: "string", float: "double"}
-    schema = ", ".join(f"{f} {types[type(points[0][k])]}" for f, k in zip(fields, grid))
-    schema += ", mean_auc double, is_best boolean"
-    table = spark.createDataFrame(rows, schema)
-    return GridSearchResult(model=fitted.bestModel, table=table, best=points[best])
+    schema = ", ".join(f"{names.get(k, k)} {types[type(points[0][k])]}" for k in grid)
+    return spark.createDataFrame(rows, schema + ", mean_auc double, is_best boolean"), best
+
+
+def staged_boosting_search(spark: SparkSession, df: DataFrame, label: str, features: Sequence[str],
+                           grid: dict[str, list], fold_col: str, folds: int = 5, parallelism: int = 4,
+                           step_size: float = 0.1, seed: int = 0,
+                           column_names: dict[str, str] | None = None) -> GridSearchResult:
+    """Cross-validate boosted trees over ``maxBins`` x ``maxIter`` x ``maxDepth`` by ROC AUC.
+
+    Boosting without subsampling and with all features is deterministic, so
+    the first k trees of a longer run are exactly the k-round model.  For each
+    fold, bins and depth, only the longest run is fitted; the shorter settings
+    are scored from its leading trees (margin = weighted sum of tree outputs,
+    a monotone function of the class-1 probability, so the AUC is the same).
+    The best point is refit on all rows.
+    """
+    rounds = sorted(grid["maxIter"])
+    longest = rounds[-1]
+    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
+    sides = []
+    for f in range(folds):
+        train = df.filter(F.col(fold_col) != f).cache()
+        valid = df.filter(F.col(fold_col) == f).cache()
+        sides.append((train, valid))
+    jobs = [(f, b, d) for f in range(folds) for b in grid["maxBins"] for d in grid["maxDepth"]]
+
+    def run(job):
+        f, bins, depth = job
+        train, valid = sides[f]
+        fitted = _pipeline(features, label, boosted_trees(depth, bins, longest, step_size, seed)).fit(train)
+        boosted = fitted.stages[-1]
+        scored = PipelineModel(fitted.stages[:-1]).transform(valid)
+        for i, tree in enumerate(boosted.trees):
+            scored = tree.copy({tree.predictionCol: f"_lodestar_tree_{i}"}).transform(scored)
+        weights = boosted.treeWeights
+        out = {}
+        for k in rounds:
+            margin = sum(F.col(f"_lodestar_tree_{i}") * float(weights[i]) for i in range(k))
+            staged = scored.withColumn("_lodestar_margin", margin)
+            out[k] = evaluator.copy({evaluator.rawPredictionCol: "_lodestar_margin"}).evaluate(staged)
+        return job, out
+
+    with ThreadPool(max(1, parallelism)) as pool:
+        results = pool.map(run, jobs)
+    for train, valid in sides:
+        train.unpersist()
+        valid.unpersist()
+    by_point: dict[tuple, list[float]] = {}
+    for (f, bins, depth), aucs in results:
+        for k, auc in aucs.items():
+            by_point.setdefault((bins, k, depth), []).append(auc)
+    _, points = param_grid(boosted_trees(), grid)
+    metrics = [sum(by_point[(p["maxBins"], p["maxIter"], p["maxDepth"])]) / folds for p in points]
+    table, best = _grid_table(spark, grid, points, metrics, column_names)
+    p = points[best]
+    model = fit_boosted_trees(df, label, features, max_depth=p["maxDepth"], max_bins=p["maxBins"],
+                              max_iter=p["maxIter"], step_size=step_size, seed=seed)
+    return GridSearchResult(model=model, table=table, best=p)

@@ -23,13 +23,13 @@ from lodestar.operators.classifiers import (
     FOREST_GRID,
     TREE_GRID,
     GridSearchResult,
-    boosted_trees,
     decision_tree,
     fit_boosted_trees,
     fit_decision_tree,
     fit_random_forest,
     grid_search,
     load_model,
+    staged_boosting_search,
     random_forest,
     save_model,
     score,
@@ -171,8 +171,8 @@ def boosted_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | No
     if data is None:
         return session_result(spark, tables_dir, "boosted-grid",
                               lambda: boosted_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
-    return grid_search(spark, data.fit, LABEL, SURVEY_FEATURES, boosted_trees(), BOOSTED_GRID, "fold",
-                       FOLDS, GRID_PARALLELISM, _GRID_NAMES)
+    return staged_boosting_search(spark, data.fit, LABEL, SURVEY_FEATURES, BOOSTED_GRID, "fold", FOLDS,
+                                  GRID_PARALLELISM, column_names=_GRID_NAMES)
 
 
 def tree_grid_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,3 +94,19 @@ def test_redelivered_messages_collapse_across_micro_batches(spark, small):
     expected = messages.decode_messages(spark.read.parquet(staging)).valid.select(
         "topic_partition", "msg_offset").distinct().count()
     assert keys.count() == expected > 0
+
+
+def test_staged_boosting_search_equals_cross_validation(spark, small):
+    from lodestar.operators.classifiers import boosted_trees, grid_search, staged_boosting_search
+    data = classify.classifier_data(spark, small)
+    grid = {"maxBins": [16], "maxIter": [1, 3], "maxDepth": [2, 3]}
+    names = {"maxBins": "max_bins", "maxIter": "max_iter", "maxDepth": "max_depth"}
+    cv = grid_search(spark, data.fit, classify.LABEL, classify.SURVEY_FEATURES, boosted_trees(), grid, "fold",
+                     5, 2, names)
+    staged = staged_boosting_search(spark, data.fit, classify.LABEL, classify.SURVEY_FEATURES, grid, "fold",
+                                    5, 2, column_names=names)
+    a = [tuple(r) for r in cv.table.collect()]
+    b = [tuple(r) for r in staged.table.collect()]
+    assert [r[:3] + r[4:] for r in a] == [r[:3] + r[4:] for r in b]
+    assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(a, b))
+    assert cv.best == staged.best
