@@ -37,7 +37,7 @@ from lodestar.operators.classifiers import (
 from lodestar.operators.metrics import accuracy_summary, class_report, roc_auc
 from lodestar.operators.sampling import hash_folds, random_split
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, feature_rows_filter, split_survey
-from lodestar.session import materialize, work_path
+from lodestar.session import application_id, materialize, work_path
 
 FIT_SPLIT_SEED = 1
 FOLD_SEED = 2
@@ -56,7 +56,7 @@ def session_result(spark: SparkSession, tables_dir: str, name: str, build: Calla
     model are each needed by several jobs; within one application they are
     built once.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), name)
+    key = (application_id(spark), os.path.abspath(tables_dir), name)
     if key not in _SESSION_RESULTS:
         _SESSION_RESULTS[key] = build()
     return _SESSION_RESULTS[key]

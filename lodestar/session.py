@@ -40,19 +40,20 @@ def build_session(app_name: str = "lodestar", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    """Return the shared checkpoint folder, choosing a local one only if none is configured."""
+    key = application_id(spark)
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(key)
     if not root:
         try:
-            current = spark.sparkContext.getCheckpointDir()
+            root = spark.sparkContext.getCheckpointDir()
         except Exception:
-            current = None
-        if current:
-            root = current
-        else:
-            root = tempfile.mkdtemp(prefix="lodestar-checkpoint-")
-            spark.conf.set(_CHECKPOINT_KEY, root)
+            root = None
+    if not root:
+        root = _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="lodestar-checkpoint-")
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
@@ -61,6 +62,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def application_id(spark: SparkSession) -> str:
+    """Identifier of the running application (also under Spark Connect)."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "") or str(id(spark))
+
+
+def default_parallelism(spark: SparkSession, fallback: int = 10) -> int:
+    """The session's default parallelism (total executor cores), or ``fallback``."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", str(fallback)))
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared folder for one run's output."""
     return f"{checkpoint_root(spark)}/lodestar/{name}-{uuid.uuid4().hex}"
