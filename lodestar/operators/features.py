@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.metrics import label_text
@@ -29,7 +29,7 @@ def assemble_features(df: DataFrame, label: str, exclude: Sequence[str] = (),
     return assembler(feature_columns(df, label, exclude), output).transform(df)
 
 
-def complete_rows(df: DataFrame, cols: Sequence[str]) -> "F.Column":
+def complete_rows(df: DataFrame, cols: Sequence[str]) -> Column:
     """True when every listed column is non-null."""
     cond = F.lit(True)
     for c in cols:

@@ -27,8 +27,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+DEFAULT_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 100_000
+# Up to this many buckets the edges come from an approximate-quantile sketch;
+# beyond it, from a sorted sample of about SAMPLE_PER_BUCKET keys per bucket.
+SKETCH_BUCKETS = 1_000
+SAMPLE_PER_BUCKET = 20
 COPY_CHUNK = 1_000_000
 
 _BUCKET = "_lodestar_bucket"
@@ -50,9 +54,17 @@ def bucket_rows(df: DataFrame, key: str, boundary_source: DataFrame | None = Non
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
         return df.withColumn(_BUCKET, F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = source.select(F.col(key).cast("double").alias(key)).approxQuantile(
-        key, probs, 1.0 / (4 * buckets))
+    keys = source.select(F.col(key).cast("double").alias(key))
+    if buckets <= SKETCH_BUCKETS:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = keys.approxQuantile(key, probs, 1.0 / (4 * buckets))
+    else:
+        # A bounded sample: at most about SAMPLE_PER_BUCKET * MAX_BUCKETS keys reach the
+        # driver.  Edges only balance the buckets; both passes use the same literal
+        # edges, so the numbering is exact whatever the sample.
+        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
+        sample = sorted(r[0] for r in keys.filter(F.col(key).isNotNull()).sample(fraction, seed=17).collect())
+        cuts = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)] if sample else []
     cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
     if not cuts:
         return df.withColumn(_BUCKET, F.lit(0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import unit_hash_sql
@@ -156,7 +156,7 @@ def label_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_label(cast_survey_numeric(spark, tables_dir), LABEL)
 
 
-def feature_rows_filter() -> "F.Column":
+def feature_rows_filter() -> Column:
     cond = F.lit(True)
     for c in SURVEY_FEATURES:
         cond = cond & F.col(c).isNotNull()

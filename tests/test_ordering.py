@@ -99,3 +99,13 @@ def test_bucket_count_is_bounded(spark, monkeypatch):
     df = spark.range(0, 100)
     b = ordering.bucket_rows(df, "id", rows_per_bucket=1)
     assert b.select("_lodestar_bucket").distinct().count() <= 4
+
+
+def test_sampled_bucket_edges_keep_ids_exact(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SKETCH_BUCKETS", 2)
+    rows = _rows_with_copies()
+    df = spark.createDataFrame(rows, "seq long, user long, v string")
+    out = add_row_id(df, ["seq", "user"], "id", rows_per_bucket=40).collect()
+    assert sorted(r.id for r in out) == list(range(len(rows)))
+    ordered = [(r.seq, r.user) for r in sorted(out, key=lambda r: r.id)]
+    assert ordered == sorted((s, u) for s, u, _ in rows)
