@@ -193,3 +193,28 @@ def stream_prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     truth = survey_labels(spark, tables_dir).withColumnRenamed("row_no", "id")
     pairs = predictions.join(truth, "id").filter(F.col(LABEL).isNotNull())
     return class_report(pairs, LABEL, "predicted_label")
+
+
+MESSAGE_DELIVERY_REPORT_SQL = (
+    f"WITH d AS (SELECT topic_partition, msg_offset, count(*) AS copies FROM health_messages "
+    f"GROUP BY 1, 2), v AS (SELECT topic_partition, count(*) AS valid_messages FROM ({_DECODED_SQL}) GROUP BY 1) "
+    f"SELECT d.topic_partition, CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS messages, "
+    f"count(*) FILTER (WHERE copies > 1) AS redelivered_messages, coalesce(any_value(v.valid_messages), 0) "
+    f"AS valid_messages, count(*) - coalesce(any_value(v.valid_messages), 0) AS invalid_messages "
+    f"FROM d LEFT JOIN v USING (topic_partition) GROUP BY d.topic_partition")
+
+
+def message_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: deliveries, distinct messages, redelivered ones, valid and invalid ones.
+
+    Messages are first collapsed per (partition, offset) with a map-side
+    combined count, so a partition's volume never meets in one task.
+    """
+    raw = messages_raw(spark, tables_dir)
+    per_message = distinct_messages(raw, MESSAGE_KEYS)
+    decoded = decode_records(per_message, SURVEY_FEATURES, key="id")
+    return decoded.groupBy("topic_partition").agg(
+        F.sum("copies").alias("deliveries"), F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("copies") > 1, 1)).alias("redelivered_messages"),
+        F.count(F.when(F.col("is_valid"), 1)).alias("valid_messages"),
+        F.count(F.when(~F.col("is_valid"), 1)).alias("invalid_messages"))

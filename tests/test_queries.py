@@ -2,7 +2,7 @@
 
 import pytest
 
-from lodestar.plans import messages, ratings, survey
+from lodestar.plans import messages, ratings, recommend, survey
 from tests.conftest import duck
 from tests.helpers import duck_rows, spark_rows
 
@@ -31,6 +31,8 @@ CASES = [
     (survey.survey_split_balance, survey.SURVEY_SPLIT_BALANCE_SQL),
     (messages.decode_survey_messages, messages.DECODE_SURVEY_MESSAGES_SQL),
     (messages.distinct_topic_messages, messages.DISTINCT_TOPIC_MESSAGES_SQL),
+    (messages.message_delivery_report, messages.MESSAGE_DELIVERY_REPORT_SQL),
+    (recommend.request_coverage, recommend.REQUEST_COVERAGE_SQL),
 ]
 
 
