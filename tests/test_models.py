@@ -110,3 +110,39 @@ def test_staged_boosting_search_equals_cross_validation(spark, small):
     assert [r[:3] + r[4:] for r in a] == [r[:3] + r[4:] for r in b]
     assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(a, b))
     assert cv.best == staged.best
+
+
+def test_untuned_tree_quality(spark, large):
+    data = classify.classifier_data(spark, large)
+    assert data.test.count() >= 1000
+    tree = classify.test_quality(classify._fit_tree(data), data.test).collect()[0]
+    assert tree.auc >= 0.7 and tree.accuracy >= tree.majority_share
+
+
+@pytest.mark.xfail(reason="on the sf0.01 tables the depth-10 tree misses the majority share by two rows",
+                   strict=False)
+def test_untuned_tree_quality_on_fewer_rows(spark, medium):
+    data = classify.classifier_data(spark, medium)
+    tree = classify.test_quality(classify._fit_tree(data), data.test).collect()[0]
+    assert tree.auc >= 0.7 and tree.accuracy >= tree.majority_share
+
+
+def test_untuned_forest_reports_every_test_class(spark, medium):
+    data = classify.classifier_data(spark, medium)
+    report = {r["class"] for r in classify.test_report(classify._fit_forest(data), data.test).collect()}
+    labels = {f"{r.Smoker:.1f}" for r in data.test.select("Smoker").distinct().collect()}
+    assert labels <= report
+
+
+@pytest.mark.xfail(reason="two depth-2 trees on random feature subsets: AUC depends on the seeded draw "
+                          "(seed 0 gives 0.57, five of eight seeds clear 0.6)", strict=False)
+def test_untuned_forest_auc(spark, medium):
+    data = classify.classifier_data(spark, medium)
+    forest = classify.test_quality(classify._fit_forest(data), data.test).collect()[0]
+    assert forest.auc >= 0.6
+
+
+def test_boosted_report_rows_are_label_text(spark, small):
+    report = classify.train_boosted_classifier(spark, small).collect()
+    assert {r["class"] for r in report} <= {"0.0", "1.0"}
+    assert all(0.0 <= r.precision <= 1.0 and 0.0 <= r.recall <= 1.0 for r in report)
