@@ -1,5 +1,6 @@
 """Learned values: quality laws, reload equality, stream equals batch, clean restart."""
 
+import json
 import os
 import tempfile
 
@@ -146,3 +147,32 @@ def test_boosted_report_rows_are_label_text(spark, small):
     report = classify.train_boosted_classifier(spark, small).collect()
     assert {r["class"] for r in report} <= {"0.0", "1.0"}
     assert all(0.0 <= r.precision <= 1.0 and 0.0 <= r.recall <= 1.0 for r in report)
+
+
+def test_published_messages_carry_features_and_id_only(spark, small):
+    from lodestar.plans.survey import SURVEY_FEATURES
+    published = messages.publish_holdout(spark, small)
+    lines = [r.value for r in spark.read.text(published.path).collect()]
+    assert len(lines) == published.messages.count() > 0
+    for line in lines[:200]:
+        obj = json.loads(line)
+        assert set(obj) == {*SURVEY_FEATURES, "id"}
+        assert isinstance(obj["id"], int)
+
+
+def test_decode_fail_mode_stops_on_invalid(spark):
+    from lodestar.plans.survey import SURVEY_FEATURES
+    good = json.dumps({**{f: 1.0 for f in SURVEY_FEATURES}, "id": 3})
+    df = spark.createDataFrame([(0, 1, good), (0, 2, "not json")],
+                               "topic_partition int, msg_offset long, value string") \
+        .withColumn("published_at", F.current_timestamp())
+    assert messages.decode_messages(df).valid.count() == 1
+    with pytest.raises(Exception):
+        messages.decode_messages(df, on_error="fail").valid.collect()
+
+
+def test_saved_model_loads_identically_twice(spark, small):
+    saved = classify.saved_boosted_model(spark, small)
+    a = classify.score_with_saved_model(spark, small, saved.path).select("id", "prediction", "probability_1")
+    b = classify.score_with_saved_model(spark, small, saved.path).select("id", "prediction", "probability_1")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
