@@ -33,6 +33,6 @@ def unit_hash(seed: int | str, *keys: str | Column) -> Column:
 
 
 def unit_hash_sql(seed: int | str, key_sql: str) -> str:
-    """The same draw written for DuckDB, for use in reference SQL."""
+    """The same draw written for DuckDB, for SQL that states a split's expected result."""
     return (f"(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8))::BIGINT"
             f" / {_TWO_POW_32})")

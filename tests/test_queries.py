@@ -1,4 +1,4 @@
-"""Each exactly stated job against its reference SQL, on the small and the odd tables."""
+"""Each exactly stated job against the SQL of its expected result, on the small and the odd tables."""
 
 import pytest
 
