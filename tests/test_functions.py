@@ -6,6 +6,7 @@ from tests.conftest import duck
 
 
 def test_parse_number_strict(spark):
+    # made-up cells, most deliberately not numbers
     cells = ["1.0", " 1.0", "1", "+2.5", "-3", "NA", "nan", "?", "refused", "1,0", "", "  ", "1e5",
              "Infinity", "1.0\n", "1.", ".5", None]
     expected = [1.0, 1.0, 1.0, 2.5, -3.0, None, None, None, None, None, None, None, None,
@@ -16,6 +17,7 @@ def test_parse_number_strict(spark):
 
 
 def test_parse_integer_untrimmed(spark):
+    # made-up fields with stray blanks, byte-order mark and carriage return
     cells = ["12", "+7", "-1", " 12", "12\r", "﻿12", "3.5", "five", "", "2147483648", None]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r[0] for r in df.select(parse_integer("c", "int")).collect()]

@@ -162,6 +162,7 @@ def test_published_messages_carry_features_and_id_only(spark, small):
 
 def test_decode_fail_mode_stops_on_invalid(spark):
     from lodestar.plans.survey import SURVEY_FEATURES
+    # one made-up valid message and one deliberately broken one
     good = json.dumps({**{f: 1.0 for f in SURVEY_FEATURES}, "id": 3})
     df = spark.createDataFrame([(0, 1, good), (0, 2, "not json")],
                                "topic_partition int, msg_offset long, value string") \

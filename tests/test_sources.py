@@ -15,6 +15,7 @@ def _lines(spark, lines):
 
 
 def test_rating_lines_valid_and_invalid(spark):
+    # made-up lines, several deliberately malformed for the test
     lines = ["1\t10\t5\t900000001", "1\t11\t3\t900000002\textra", "2\t10", "2\t12\t3.5\t900000004",
              "﻿3\t1\t1\t1", "3\t1\t1\t1\r", " 3\t1\t1\t1", "3 1 1 1", "", "+4\t-5\t0\t7",
              "1\t2\t3\t99999999999999999999", "2147483648\t1\t1\t1", "5\t\t1\t1"]
@@ -34,6 +35,7 @@ def test_rating_lines_fail_mode(spark):
 
 
 def test_csv_round_trip_keeps_cells(spark):
+    # made-up cells with blanks, quotes, commas and line breaks
     rows = [("1", " 1.0", "a,b"), ("2", "", None), ("3", 'say "hi"', "x\ny"), ("3", 'say "hi"', "x\ny")]
     df = spark.createDataFrame(rows, "k string, a string, b string")
     path = os.path.join(tempfile.mkdtemp(prefix="lodestar-test-"), "out")
@@ -45,6 +47,7 @@ def test_csv_round_trip_keeps_cells(spark):
 
 
 def test_decode_records_examples(spark):
+    # made-up messages, several deliberately broken for the test
     msgs = ['{"id":1,"a":1.0,"b":2}', '{"b":"3","a":0,"id":2,"z":9}', '{"id":3,"a":1}',
             '{"id":4,"a":"x","b":1}', "not json", None, '  {"id":"5.0","a":" 1","b":1}\n',
             '{"id":6.5,"a":1,"b":1}', '{"id":7,"a":null,"b":1}', '{"id":8,"a":"NaN","b":1}',
