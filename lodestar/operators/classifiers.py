@@ -176,32 +176,31 @@ def staged_boosting_search(spark: SparkSession, df: DataFrame, label: str, featu
     rounds = sorted(grid["maxIter"])
     longest = rounds[-1]
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
-    sides = []
+    settings = [(b, d) for b in grid["maxBins"] for d in grid["maxDepth"]]
+    results = []
+    # One fold at a time is cached, as in CrossValidator, so the cache never holds
+    # more than one copy of the rows.
     for f in range(folds):
         train = df.filter(F.col(fold_col) != f).cache()
         valid = df.filter(F.col(fold_col) == f).cache()
-        sides.append((train, valid))
-    jobs = [(f, b, d) for f in range(folds) for b in grid["maxBins"] for d in grid["maxDepth"]]
-
-    def run(job):
-        f, bins, depth = job
-        train, valid = sides[f]
-        fitted = _pipeline(features, label, boosted_trees(depth, bins, longest, step_size, seed)).fit(train)
-        boosted = fitted.stages[-1]
-        scored = PipelineModel(fitted.stages[:-1]).transform(valid)
-        for i, tree in enumerate(boosted.trees):
-            scored = tree.copy({tree.predictionCol: f"_lodestar_tree_{i}"}).transform(scored)
-        weights = boosted.treeWeights
-        out = {}
-        for k in rounds:
-            margin = sum(F.col(f"_lodestar_tree_{i}") * float(weights[i]) for i in range(k))
-            staged = scored.withColumn("_lodestar_margin", margin)
-            out[k] = evaluator.copy({evaluator.rawPredictionCol: "_lodestar_margin"}).evaluate(staged)
-        return job, out
-
-    with ThreadPool(max(1, parallelism)) as pool:
-        results = pool.map(run, jobs)
-    for train, valid in sides:
+
+        def run(setting, f=f, train=train, valid=valid):
+            bins, depth = setting
+            fitted = _pipeline(features, label, boosted_trees(depth, bins, longest, step_size, seed)).fit(train)
+            boosted = fitted.stages[-1]
+            scored = PipelineModel(fitted.stages[:-1]).transform(valid)
+            for i, tree in enumerate(boosted.trees):
+                scored = tree.copy({tree.predictionCol: f"_lodestar_tree_{i}"}).transform(scored)
+            weights = boosted.treeWeights
+            out = {}
+            for k in rounds:
+                margin = sum(F.col(f"_lodestar_tree_{i}") * float(weights[i]) for i in range(k))
+                staged = scored.withColumn("_lodestar_margin", margin)
+                out[k] = evaluator.copy({evaluator.rawPredictionCol: "_lodestar_margin"}).evaluate(staged)
+            return (f, bins, depth), out
+
+        with ThreadPool(max(1, parallelism)) as pool:
+            results.extend(pool.map(run, settings))
         train.unpersist()
         valid.unpersist()
     by_point: dict[tuple, list[float]] = {}
