@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.classifiers import load_model, score
 from lodestar.operators.metrics import class_report
-from lodestar.plans.classify import saved_boosted_model
+from lodestar.plans.classify import saved_boosted_model, session_result
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, parse_survey, survey_raw, write_survey_split
 from lodestar.session import read_table, table_path, work_path
 from lodestar.streaming.records import (
@@ -170,9 +170,12 @@ def run_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str,
 
 
 def score_stream_run(spark: SparkSession, tables_dir: str) -> StreamRun:
-    saved = saved_boosted_model(spark, tables_dir)
-    return run_scorer(spark, table_path(tables_dir, "health_messages"), saved.path,
-                      work_path(spark, "stream-scorer"))
+    """The scorer's run over the record topic, made once per application and tables folder."""
+    def start() -> StreamRun:
+        saved = saved_boosted_model(spark, tables_dir)
+        return run_scorer(spark, table_path(tables_dir, "health_messages"), saved.path,
+                          work_path(spark, "stream-scorer"))
+    return session_result(spark, tables_dir, "stream-run", start)
 
 
 def score_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
