@@ -111,6 +111,22 @@ USER_ACTIVITY_SUMMARY_SQL = (
     "min(unix_ts) AS first_ts, max(unix_ts) AS last_ts FROM r GROUP BY r.user_id")
 
 
+USER_MEAN_FOLD_RMSE_SQL = (
+    f"WITH r AS (SELECT * FROM ({_FOLDS_SQL}) WHERE rating IS NOT NULL), "
+    f"f AS (SELECT CAST(range AS INTEGER) AS fold FROM range(1, {FOLDS + 1})), "
+    "um AS (SELECT f.fold, r.user_id, avg(r.rating) AS p FROM f JOIN r ON r.fold <> f.fold GROUP BY 1, 2), "
+    "t AS (SELECT f.fold, r.rating, um.p FROM f LEFT JOIN r ON r.fold = f.fold "
+    "LEFT JOIN um ON um.fold = f.fold AND um.user_id = r.user_id) "
+    "SELECT fold, count(p) AS scored_rows, count(rating) - count(p) AS dropped_rows, "
+    "sqrt(avg((rating - p) ^ 2)) AS rmse FROM t GROUP BY fold")
+
+GENRE_RATING_STATS_SQL = (
+    f"WITH r AS ({_RATED_SQL}), m AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM r GROUP BY 1), "
+    "g AS (SELECT m.movie_id, m.n, m.s, unnest(c.genres) AS genre FROM m JOIN movies c USING (movie_id)) "
+    "SELECT genre, count(DISTINCT movie_id) AS movies, CAST(sum(n) AS BIGINT) AS ratings, "
+    "sum(s) / sum(n) AS mean_rating FROM g GROUP BY genre")
+
+
 def ratings_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_ratings").select(*RATING_COLUMNS)
 
@@ -306,3 +322,44 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("k") > 1, 1)).alias("rerated_movies"),
         (F.sum("rating_sum") / F.sum("k")).alias("mean_rating"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def user_mean_fold_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file-order fold: RMSE of predicting each user's mean base rating on the test block.
+
+    A user's base mean for fold f is (user total - user total in f) / (user
+    count - user count in f), so one aggregation per (user, fold) serves all
+    five folds without re-reading the base five times.
+    """
+    rated = rating_folds(spark, tables_dir).filter(F.col("rating").isNotNull())
+    r = F.col("rating").cast("double")
+    per = rated.groupBy("user_id", "fold").agg(F.count(F.lit(1)).alias("n"), F.sum(r).alias("s"))
+    user = Window.partitionBy("user_id")
+    per = per.withColumn("tn", F.sum("n").over(user)).withColumn("ts", F.sum("s").over(user))
+    base_n = F.col("tn") - F.col("n")
+    mean = F.try_divide(F.col("ts") - F.col("s"), base_n.cast("double"))
+    test = rated.select("user_id", "fold", r.alias("rating"))
+    scored = test.join(per.select("user_id", "fold", mean.alias("prediction")), ["user_id", "fold"])
+    err = F.col("rating") - F.col("prediction")
+    out = scored.groupBy("fold").agg(
+        F.count("prediction").alias("scored_rows"),
+        (F.count(F.lit(1)) - F.count("prediction")).alias("dropped_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"))
+    return _fold_numbers(spark).join(out, "fold", "left").fillna(0, ["scored_rows", "dropped_rows"]).select(
+        "fold", F.col("scored_rows").cast("bigint"), F.col("dropped_rows").cast("bigint"), "rmse")
+
+
+def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog genre: rated movies, rated rows and mean rating (exact copies once).
+
+    Ratings are summed per movie first (map-side combined), so a very popular
+    movie is one row before the catalog's genre lists are exploded.
+    """
+    rated = rated_rows(ratings_raw(spark, tables_dir))
+    per_movie = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
+                                              F.sum(F.col("rating").cast("double")).alias("s"))
+    catalog = read_table(spark, tables_dir, "movies").select("movie_id", F.explode("genres").alias("genre"))
+    g = per_movie.join(catalog, "movie_id")
+    return g.groupBy("genre").agg(F.count_distinct("movie_id").alias("movies"),
+                                  F.sum("n").cast("bigint").alias("ratings"),
+                                  (F.sum("s") / F.sum("n")).alias("mean_rating"))

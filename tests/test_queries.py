@@ -33,6 +33,8 @@ CASES = [
     (messages.distinct_topic_messages, messages.DISTINCT_TOPIC_MESSAGES_SQL),
     (messages.message_delivery_report, messages.MESSAGE_DELIVERY_REPORT_SQL),
     (recommend.request_coverage, recommend.REQUEST_COVERAGE_SQL),
+    (ratings.user_mean_fold_rmse, ratings.USER_MEAN_FOLD_RMSE_SQL),
+    (ratings.genre_rating_stats, ratings.GENRE_RATING_STATS_SQL),
 ]
 
 
@@ -65,3 +67,11 @@ def test_stratified_split_sizes(spark, medium):
         t = split.filter((F.col("Smoker") == label) & (F.col("split") == "train")).count()
         assert abs(t - 0.8 * m) <= 4 * (0.16 * m) ** 0.5 + 1
     assert split.filter(F.col("Smoker").isNull() & (F.col("split") == "train")).count() == 0
+
+
+def test_user_mean_fold_one_equals_rule_prediction(spark, small):
+    per_fold = {r.fold: r for r in ratings.user_mean_fold_rmse(spark, small).collect()}
+    rule = ratings.rule_prediction_rmse(spark, small).collect()[0]
+    assert per_fold[1].scored_rows == rule.scored_rows
+    assert per_fold[1].dropped_rows == rule.dropped_rows
+    assert abs(per_fold[1].rmse - rule.rmse) < 1e-9
