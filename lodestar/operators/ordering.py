@@ -102,6 +102,31 @@ def prefix_sum(df: DataFrame, order_by: Sequence[str], weight: str, name: str,
     return y.drop(_BUCKET, "_lodestar_bucket_offset", "_lodestar_running")
 
 
+def prefix_max(df: DataFrame, order_by: Sequence[str], value: str, name: str,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``name`` = the largest ``value`` over all rows before this one in ``order_by``.
+
+    NULL values are ignored; the first row (and rows with only NULLs before
+    them) get NULL.  Same bucketed plan as ``prefix_sum``: per-bucket maxima,
+    their running maximum over the small bucket table, and a window inside
+    each bucket.
+    """
+    order_by = list(order_by)
+    x = bucket_rows(df, order_by[0], rows_per_bucket=rows_per_bucket)
+    per_bucket = x.groupBy(_BUCKET).agg(F.max(value).alias("_lodestar_bucket_max"))
+    before = per_bucket.select(
+        _BUCKET, F.max("_lodestar_bucket_max").over(
+            Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_lodestar_before_bucket"))
+    tiebreak = _other_columns(df, order_by)
+    w = (Window.partitionBy(_BUCKET).orderBy(*order_by, *tiebreak)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    y = x.withColumn("_lodestar_inside", F.max(value).over(w))
+    # before has at most MAX_BUCKETS rows: a bounded broadcast.
+    y = y.join(F.broadcast(before), _BUCKET)
+    y = y.withColumn(name, F.greatest(F.col("_lodestar_before_bucket"), F.col("_lodestar_inside")))
+    return y.drop(_BUCKET, "_lodestar_before_bucket", "_lodestar_inside")
+
+
 def collapse_copies(df: DataFrame, name: str = "_lodestar_copies") -> DataFrame:
     """One row per distinct row with the number of exact copies (map-side combined)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import unit_hash_sql
-from lodestar.operators.ordering import add_row_id, union_all
+from lodestar.operators.ordering import add_row_id, prefix_max, union_all
 from lodestar.operators.sampling import fold_sides, kfold_split, per_user_holdout, random_split
 from lodestar.session import read_table, work_path
 from lodestar.sources.csv import read_tsv_sets, write_tsv_sets
@@ -127,6 +127,14 @@ GENRE_RATING_STATS_SQL = (
     "sum(s) / sum(n) AS mean_rating FROM g GROUP BY genre")
 
 
+LATE_RATING_ROWS_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (seq) seq, user_id, movie_id, unix_ts FROM movie_ratings), "
+    "p AS (SELECT *, max(unix_ts) OVER (ORDER BY seq, user_id, movie_id ROWS BETWEEN UNBOUNDED PRECEDING "
+    "AND 1 PRECEDING) AS latest_before FROM d) "
+    "SELECT seq, user_id, movie_id, unix_ts, latest_before, latest_before - unix_ts AS lag_seconds "
+    "FROM p WHERE unix_ts < latest_before")
+
+
 def ratings_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_ratings").select(*RATING_COLUMNS)
 
@@ -363,3 +371,18 @@ def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.groupBy("genre").agg(F.count_distinct("movie_id").alias("movies"),
                                   F.sum("n").cast("bigint").alias("ratings"),
                                   (F.sum("s") / F.sum("n")).alias("mean_rating"))
+
+
+def late_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows whose time is older than some row before them in file order.
+
+    Exact copies count once.  For each row, ``latest_before`` is the newest
+    time among all earlier rows (a distributed prefix maximum over the export
+    order); the row is late when its own time is older, by ``lag_seconds``.
+    Rows without a time are not judged.
+    """
+    rows = ratings_raw(spark, tables_dir).select(*FILE_ORDER, "unix_ts").dropDuplicates(["seq"])
+    with_before = prefix_max(rows, FILE_ORDER, "unix_ts", "latest_before")
+    late = with_before.filter(F.col("unix_ts") < F.col("latest_before"))
+    return late.select("seq", "user_id", "movie_id", "unix_ts", "latest_before",
+                       (F.col("latest_before") - F.col("unix_ts")).alias("lag_seconds"))

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from lodestar.operators import ordering
-from lodestar.operators.ordering import add_row_id, explode_copies, prefix_sum
+from lodestar.operators.ordering import add_row_id, explode_copies, prefix_max, prefix_sum
 from lodestar.operators.sampling import fold_sides, kfold_split, per_user_holdout
 
 
@@ -109,3 +109,16 @@ def test_sampled_bucket_edges_keep_ids_exact(spark, monkeypatch):
     assert sorted(r.id for r in out) == list(range(len(rows)))
     ordered = [(r.seq, r.user) for r in sorted(out, key=lambda r: r.id)]
     assert ordered == sorted((s, u) for s, u, _ in rows)
+
+
+
+def test_prefix_max_matches_running_maximum(spark):
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    out = {r.k: r.before for r in prefix_max(df, ["k"], "v", "before", rows_per_bucket=37).collect()}
+    best = None
+    for k, v in rows:
+        assert out[k] == best
+        if v is not None:
+            best = v if best is None else max(best, v)

@@ -35,6 +35,7 @@ CASES = [
     (recommend.request_coverage, recommend.REQUEST_COVERAGE_SQL),
     (ratings.user_mean_fold_rmse, ratings.USER_MEAN_FOLD_RMSE_SQL),
     (ratings.genre_rating_stats, ratings.GENRE_RATING_STATS_SQL),
+    (ratings.late_rating_rows, ratings.LATE_RATING_ROWS_SQL),
 ]
 
 
