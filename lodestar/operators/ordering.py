@@ -103,26 +103,36 @@ def prefix_sum(df: DataFrame, order_by: Sequence[str], weight: str, name: str,
 
 
 def prefix_max(df: DataFrame, order_by: Sequence[str], value: str, name: str,
+               partition_by: Sequence[str] = (),
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``name`` = the largest ``value`` over all rows before this one in ``order_by``.
-
-    NULL values are ignored; the first row (and rows with only NULLs before
-    them) get NULL.  Same bucketed plan as ``prefix_sum``: per-bucket maxima,
-    their running maximum over the small bucket table, and a window inside
-    each bucket.
+    """Add ``name`` = the largest ``value`` over all earlier rows in ``order_by``.
+
+    With ``partition_by``, "earlier" means earlier rows with the same key.
+    NULL values are ignored; rows with nothing (or only NULLs) before them
+    get NULL.  Same bucketed plan as ``prefix_sum``: per-bucket maxima, their
+    running maximum over the small (key, bucket) table, and a window inside
+    each bucket, so a key with a large share of the rows is still cut into
+    many tasks.
     """
     order_by = list(order_by)
+    keys = list(partition_by)
     x = bucket_rows(df, order_by[0], rows_per_bucket=rows_per_bucket)
-    per_bucket = x.groupBy(_BUCKET).agg(F.max(value).alias("_lodestar_bucket_max"))
+    per_bucket = x.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_lodestar_bucket_max"))
     before = per_bucket.select(
-        _BUCKET, F.max("_lodestar_bucket_max").over(
-            Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_lodestar_before_bucket"))
-    tiebreak = _other_columns(df, order_by)
-    w = (Window.partitionBy(_BUCKET).orderBy(*order_by, *tiebreak)
+        *keys, _BUCKET, F.max("_lodestar_bucket_max").over(
+            Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_lodestar_before_bucket"))
+    tiebreak = [c for c in _other_columns(df, order_by) if c not in keys]
+    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order_by, *tiebreak)
          .rowsBetween(Window.unboundedPreceding, -1))
     y = x.withColumn("_lodestar_inside", F.max(value).over(w))
-    # before has at most MAX_BUCKETS rows: a bounded broadcast.
-    y = y.join(F.broadcast(before), _BUCKET)
+    if keys:
+        # (key, bucket) pairs grow with the number of keys: a plain join, which
+        # the planner broadcasts only when the measured table is small.
+        y = y.join(before, [*keys, _BUCKET])
+    else:
+        # at most MAX_BUCKETS rows: a bounded broadcast.
+        y = y.join(F.broadcast(before), _BUCKET)
     y = y.withColumn(name, F.greatest(F.col("_lodestar_before_bucket"), F.col("_lodestar_inside")))
     return y.drop(_BUCKET, "_lodestar_before_bucket", "_lodestar_inside")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.classifiers import load_model, score
 from lodestar.operators.metrics import class_report
+from lodestar.operators.ordering import prefix_max
 from lodestar.plans.classify import saved_boosted_model, session_result
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, parse_survey, survey_raw, write_survey_split
 from lodestar.session import read_table, table_path, work_path
@@ -221,3 +222,28 @@ def message_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("copies") > 1, 1)).alias("redelivered_messages"),
         F.count(F.when(F.col("is_valid"), 1)).alias("valid_messages"),
         F.count(F.when(~F.col("is_valid"), 1)).alias("invalid_messages"))
+
+
+LATE_TOPIC_MESSAGES_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset, "
+    "timezone('UTC', published_at) AS published_at FROM health_messages), "
+    "p AS (SELECT *, max(published_at) OVER (PARTITION BY topic_partition ORDER BY msg_offset "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM d) "
+    "SELECT topic_partition, msg_offset, published_at, latest_before, "
+    "CAST(epoch(latest_before) - epoch(published_at) AS BIGINT) AS lag_seconds FROM p "
+    "WHERE published_at < latest_before")
+
+
+def late_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages published before a message at a lower offset of the same partition.
+
+    Redelivered copies count once.  ``latest_before`` is the newest broker
+    time at lower offsets of the partition (a distributed prefix maximum
+    keyed by partition); ``lag_seconds`` is how much older the message is.
+    The largest lag is what the stream's de-duplication delay has to cover.
+    """
+    rows = messages_raw(spark, tables_dir).select(*MESSAGE_KEYS, "published_at").dropDuplicates(MESSAGE_KEYS)
+    with_before = prefix_max(rows, ["msg_offset"], "published_at", "latest_before", partition_by=["topic_partition"])
+    late = with_before.filter(F.col("published_at") < F.col("latest_before"))
+    lag = (F.unix_timestamp("latest_before") - F.unix_timestamp("published_at")).cast("bigint")
+    return late.select(*MESSAGE_KEYS, "published_at", "latest_before", lag.alias("lag_seconds"))

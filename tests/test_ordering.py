@@ -122,3 +122,17 @@ def test_prefix_max_matches_running_maximum(spark):
         assert out[k] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+
+def test_prefix_max_within_keys(spark):
+    rnd = random.Random(13)
+    rows = [(i, rnd.choice("abc"), rnd.choice([None, rnd.randint(0, 100)])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, g string, v long")
+    out = {r.k: r.before for r in prefix_max(df, ["k"], "v", "before", partition_by=["g"],
+                                             rows_per_bucket=29).collect()}
+    best = {}
+    for k, g, v in rows:
+        assert out[k] == best.get(g)
+        if v is not None:
+            best[g] = v if best.get(g) is None else max(best[g], v)

@@ -36,6 +36,7 @@ CASES = [
     (ratings.user_mean_fold_rmse, ratings.USER_MEAN_FOLD_RMSE_SQL),
     (ratings.genre_rating_stats, ratings.GENRE_RATING_STATS_SQL),
     (ratings.late_rating_rows, ratings.LATE_RATING_ROWS_SQL),
+    (messages.late_topic_messages, messages.LATE_TOPIC_MESSAGES_SQL),
 ]
 
 
