@@ -136,3 +136,19 @@ def test_prefix_max_within_keys(spark):
         assert out[k] == best.get(g)
         if v is not None:
             best[g] = v if best.get(g) is None else max(best[g], v)
+
+
+def test_per_user_holdout_with_a_hot_user_and_hot_copies(spark):
+    rows = [(i, "hot") for i in range(3000)] + [(5000 + i, f"u{i % 40}") for i in range(400)]
+    rows += [(1, "hot")] * 500  # one row of the hot user delivered 500 more times
+    df = spark.createDataFrame(rows, "seq long, user string").repartition(6)
+    out = per_user_holdout(df, "user", ["seq"], 1, 10, 0).collect()
+    assert len(out) == len(rows)
+    hot_test = sorted(r.seq for r in out if r.user == "hot" and r.side == "test")
+    # positions 1..10 of the hot user: seq 0, then nine of the 501 copies of seq 1
+    assert hot_test == [0] + [1] * 9
+    per_user = {}
+    for r in out:
+        if r.side == "test":
+            per_user[r.user] = per_user.get(r.user, 0) + 1
+    assert all(n == 10 for n in per_user.values())
