@@ -4,8 +4,9 @@
 These operators number rows the distributed way instead:
 
 1. Cut the first sort key into buckets at approximate quantiles (one cheap
-   sketch pass over a single column), so each bucket holds a bounded share of
-   the rows whatever the key distribution.
+   sketch pass over a single column, or a bounded key sample when there are
+   many buckets), so each bucket holds a bounded share of the rows whatever
+   the key distribution.
 2. Count (or sum a weight) per bucket with map-side combine; the per-bucket
    table has at most ``MAX_BUCKETS`` rows, so its running sum is computed in one
    small task and broadcast back with a proven size bound.
