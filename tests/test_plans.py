@@ -36,3 +36,13 @@ def test_aggregations_combine_map_side(spark, small):
     assert "partial_count" in plan or "partial_sum" in plan
     plan = _plan(messages.distinct_topic_messages(spark, small).filter(F.col("copies") > 1))
     assert "partial_count" in plan
+
+
+def test_numbering_window_is_partitioned_by_bucket(spark):
+    from lodestar.operators.ordering import add_row_id
+    df = spark.range(0, 2000).select((F.col("id") % 700).alias("seq"), F.col("id").alias("v"))
+    plan = _plan(add_row_id(df, ["seq"], rows_per_bucket=100))
+    assert "hashpartitioning(_lodestar_bucket" in plan
+    # the only single-partition exchange feeds the per-bucket totals, not the rows
+    for block in plan.split("Exchange SinglePartition")[1:]:
+        assert "_lodestar_bucket_total" in block.split("Exchange")[0] or "partial_sum" in block
