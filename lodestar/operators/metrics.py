@@ -98,8 +98,8 @@ def _score_counts(df: DataFrame, positive: Column, score: Column) -> DataFrame:
             .agg(F.sum(F.col("pos").cast("long")).alias("p"), F.sum((~F.col("pos")).cast("long")).alias("n")))
 
 
-def _auc_from_counts(counts: DataFrame, order_col: str) -> DataFrame:
-    below = prefix_sum(counts, [order_col], "n", "n_below")
+def _auc_from_counts(counts: DataFrame, order_col: str, boundary_source: DataFrame | None = None) -> DataFrame:
+    below = prefix_sum(counts, [order_col], "n", "n_below", boundary_source=boundary_source)
     # each positive beats the negatives below its score and ties with those at it
     wins = F.col("p") * (F.col("n_below") + F.col("n") * 0.5)
     agg = below.agg(F.sum(wins).alias("w"), F.sum("p").alias("positives"), F.sum("n").alias("negatives"))
@@ -117,7 +117,8 @@ def roc_auc(df: DataFrame, positive: str | Column, score: str | Column) -> DataF
     """
     pos = F.col(positive) if isinstance(positive, str) else positive
     sc = F.col(score) if isinstance(score, str) else score
-    return _auc_from_counts(_score_counts(df, pos, sc), "score")
+    # bucket edges from the raw scores: the per-score counts are not recomputed for them
+    return _auc_from_counts(_score_counts(df, pos, sc), "score", df.select(sc.cast("double").alias("score")))
 
 
 def roc_auc_binned(df: DataFrame, positive: str | Column, score: str | Column,
