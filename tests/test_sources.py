@@ -103,3 +103,16 @@ def test_write_splits_round_trip(spark):
         if name.endswith(".csv"):
             base_lines += open(os.path.join(path, "side=base", name)).read().splitlines()
     assert [tuple(map(int, line.split("\t")[:2])) for line in base_lines] == [(1, 2), (1, 2), (1, 9)]
+
+
+def test_publish_then_stream_round_trip(spark):
+    from lodestar.streaming.records import publish_records, read_messages, write_messages
+    base = tempfile.mkdtemp(prefix="lodestar-topic-")
+    rows = spark.createDataFrame([(i, float(i % 3)) for i in range(25)], "id long, a double")
+    messages = encode_records(rows, ["a", "id"]).select("value")
+    publish_records(messages, os.path.join(base, "topic"), fmt="text")
+    stream = read_messages(spark, os.path.join(base, "topic"), fmt="text", schema="value string")
+    query = write_messages(stream, os.path.join(base, "sink"), os.path.join(base, "checkpoint"), fmt="json")
+    assert query.awaitTermination(120)
+    back = spark.read.schema("value string").json(os.path.join(base, "sink"))
+    assert sorted(r.value for r in back.collect()) == sorted(r.value for r in messages.collect())
