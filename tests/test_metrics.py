@@ -99,3 +99,21 @@ def test_label_index_order(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (0.0,), (3.0,), (2.0,), (None,)], "y double")
     got = [(r.label_text, r.class_index) for r in index_label(df, "y").orderBy("class_index").collect()]
     assert got == [("1.0", 0.0), ("0.0", 1.0), ("2.0", 2.0), ("3.0", 3.0)]
+
+
+def test_metrics_agree_with_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+    rnd = random.Random(21)
+    rows = []
+    for _ in range(2000):
+        y = 1.0 if rnd.random() < 0.3 else 0.0
+        rows.append((y, round(rnd.gauss(y, 1.0), 2)))
+    df = spark.createDataFrame(rows, "label double, score double")
+    ours = roc_auc(df, F.col("label") == 1.0, "score").collect()[0].auc
+    assert ours == pytest.approx(_brute_auc([(s, y == 1.0) for y, s in rows]), abs=1e-12)
+    mllib = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", numBins=0).evaluate(df)
+    # MLlib's curve lands a few millionths away from the exact pair count on tied scores
+    assert ours == pytest.approx(mllib, abs=1e-5)
+    err = rmse(df, "label", "score").collect()[0].rmse
+    reg = RegressionEvaluator(labelCol="label", predictionCol="score", metricName="rmse").evaluate(df)
+    assert err == pytest.approx(reg, rel=1e-12)
