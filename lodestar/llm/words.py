@@ -43,7 +43,8 @@ SPACED = _word_bytes(b" \t\n\v\f\r")
 #: Words are ASCII letters and digits and everything beyond ASCII.
 ALNUM = _word_bytes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
-_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15))
+_EXACT = mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15))
+_VALUES = _EXACT.copy()
 _VALUES[65:91] = _VALUES[97:123]
 
 _BASES = {"byte": 0xD1342543DE82EF95, "word": 0xAEF17502108EF2D9}
@@ -152,6 +153,20 @@ def each_piece(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int,
         yield row, end, split_words(data, offsets, word_bytes)
 
 
+def hash_strings(strings: list[bytes]) -> np.ndarray:
+    """Hashes that tell apart upper and lower case."""
+    ends = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)))
+    return _spans(_EXACT[np.frombuffer(b"".join(strings), np.uint8)], np.concatenate([[0], ends[:-1]]).astype(np.int64), ends, "byte")
+
+
+def cut_at(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts wherever ``begins`` is true: starts, ends, case-sensitive hashes, bounds by text."""
+    begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    return starts, ends, _spans(_EXACT[data], starts, ends, "byte"), np.searchsorted(starts, offsets)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable in the Python workers, wherever the session was started.
 
