@@ -153,6 +153,11 @@ def each_piece(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int,
         yield row, end, split_words(data, offsets, word_bytes)
 
 
+def hash_beginnings(words: Words, size: int) -> np.ndarray:
+    """A hash of the first ``size`` bytes of every word."""
+    return _spans(_VALUES[words.data], words.starts, np.minimum(words.ends, words.starts + size), "byte")
+
+
 def hash_strings(strings: list[bytes]) -> np.ndarray:
     """Hashes that tell apart upper and lower case."""
     ends = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)))
