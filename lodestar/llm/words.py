@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 U64 = np.uint64
 #: Texts are handled in pieces of about this many bytes (a longer text is one piece).
 PIECE_BYTES = 1 << 21
+PIECE_ROWS = 1 << 15
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -130,7 +131,7 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int
     data, at = text_buffer(column)
     row, rows = 0, len(at) - 1
     while row < rows:
-        end = max(row + 1, int(np.searchsorted(at, at[row] + size, side="right")) - 1)
+        end = min(max(row + 1, int(np.searchsorted(at, at[row] + size, side="right")) - 1), row + PIECE_ROWS)
         yield row, end, data[at[row]:at[end]], at[row:end + 1] - at[row]
         row = end
 
