@@ -28,9 +28,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS = "byte_bpe_50k.tiktoken"
 CONTRACT_PAIRS = files("lodestar.llm").joinpath("byte_bpe.sql").read_text()
 #: Distinct words that one recursive query contracts.
-WORDS_A_QUERY = 100_000
+WORDS_A_QUERY = 50_000
 #: Tokens that one aggregation decodes (a longer text is decoded alone).
-TOKENS_A_QUERY = 2_000_000
+TOKENS_A_QUERY = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,8 +61,8 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.find = regex.compile(pattern).findall
-        self.words, self.segments = EncodedStrings(), EncodedStrings()
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.words, self.segments = EncodedStrings(700_000), EncodedStrings(700_000)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         a, b, made = (np.array(x, np.int32) for x in zip(*_merges(ranks), strict=True)) if len(ranks) > 256 else (np.zeros(0, np.int32),) * 3
         merges = pa.table({"a": a, "b": b, "made": made})
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()),
