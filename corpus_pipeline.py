@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.batches import split_by_ids
 from lodestar.llm.byte_bpe import RANKS, encode_texts
 from lodestar.llm.decontamination import remove_contaminated
 from lodestar.llm.near_duplicates import group_near_duplicates
@@ -28,12 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id; repeated rows go too."""
-    dropped = group_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = materialize(spark, group_near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "near-copies")
+    suspects, others = split_by_ids(docs, "doc_id", dropped)
+    left = suspects.join(dropped, "doc_id", "left_anti").select(docs.columns).unionByName(others)
     # Only ids that occur more than once need their rows compared.
-    repeated = left.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionByName(left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    suspects, others = split_by_ids(left, "doc_id", repeated)
+    again = suspects.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return others.unionByName(suspects.join(repeated, "doc_id", "left_anti").select(docs.columns)).unionByName(again)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -45,6 +45,17 @@ def add_columns(df: DataFrame, text: str, schema: str, compute: Callable[[pa.Arr
     return shown.mapInArrow(run, out)
 
 
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row for each combination of ``keys``, null included."""
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in df.columns if c not in keys]).select(df.columns)
+#: Ids are dealt to this many buckets, which bounds what :func:`split_by_ids` broadcasts.
+ID_BUCKETS = 1 << 20
+
+
+def split_by_ids(df: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``key`` may be in ``ids`` (one column), and those whose key is surely not.
+
+    Only hash buckets are broadcast, so wide rows that a following exact join doesn't need
+    are never shuffled.  The first part still holds a few rows of other ids.
+    """
+    bucket = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(ID_BUCKETS))
+    buckets = F.broadcast(ids.select(bucket(F.col(ids.columns[0])).alias("bucket__")).distinct())
+    marked = df.withColumn("bucket__", bucket(F.col(key)))
+    return tuple(marked.join(buckets, "bucket__", how).select(df.columns) for how in ("left_semi", "left_anti"))

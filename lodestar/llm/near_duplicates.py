@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.batches import add_columns
+from lodestar.llm.batches import add_columns, split_by_ids
 from lodestar.llm.components import connected_components
 from lodestar.llm.words import SPACED, Words, each_piece, mix, ship_package
 from lodestar.session import materialize, read_table
@@ -147,15 +147,13 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     described = materialize(spark, add_columns(rows, "text", "n_shingles bigint, set_id binary, sketch binary", _describe, ["doc_id"]), "shingle-sets")
     worded = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(spark, worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "sketch")).alias("least")).select("set_id", F.col("least.doc_id").alias("rep"), F.col("least.sketch").alias("sketch")), "shingle-classes")
-    # One row for each representative; ids that stand for several texts keep one of them.
-    texts = rows.join(classes.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").where("text IS NOT NULL").select(F.col("doc_id").alias("rep"), "text")
     groups, links = None, None
     for partners in ROUNDS:
         grouped = classes.withColumn("component", F.col("rep")) if groups is None else (
             classes.join(groups, classes.rep == groups.node, "left").select("rep", "sketch", F.coalesce("component", "rep").alias("component")))
         pairs = materialize(spark, candidate_pairs(grouped, partners, percent), "candidate-pairs")
-        needed = texts.join(pairs.select(F.col("a").alias("rep")).union(pairs.select("b")).distinct(), "rep", "left_semi")
-        found = materialize(spark, confirm_pairs(pairs, needed, percent), "near-pairs")
+        texts = split_by_ids(rows, "doc_id", pairs.select(F.explode(F.array("a", "b"))))[0]
+        found = materialize(spark, confirm_pairs(pairs, texts.select(F.col("doc_id").alias("rep"), "text"), percent), "near-pairs")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
     # Copies join their class by its representative, so a group of copies is never expanded.

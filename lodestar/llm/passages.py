@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.batches import add_columns
+from lodestar.llm.batches import add_columns, split_by_ids
 from lodestar.llm.words import SPACED, Words, each_piece, mix, ship_package
 from lodestar.session import materialize, read_table
 
@@ -96,8 +96,8 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     # A document has no more windows than words, so its lists are bounded by its length.
     pairs = materialize(spark, windows.join(first, "least").where("doc_id > source_id")
                         .groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "passage-pairs")
-    sources = rows.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    both = pairs.join(sources, "source_id").join(rows, "doc_id").select("doc_id", "source_id", "spans", "text", "source_text")
+    sources = split_by_ids(rows, "doc_id", pairs.select("source_id"))[0].select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
+    both = pairs.join(sources, "source_id").join(split_by_ids(rows, "doc_id", pairs.select("doc_id"))[0], "doc_id").select("doc_id", "source_id", "spans", "text", "source_text")
 
     def shingles(column: pa.Array) -> Iterator[np.ndarray]:
         for _, _, words in each_piece(column, SPACED):
@@ -134,9 +134,10 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
 
     A text that consists of such passages alone keeps only its white space.
     """
-    passages = repeated_passages(documents, doc_id, text)
+    passages = materialize(documents.sparkSession, repeated_passages(documents, doc_id, text), "passages")
+    concerned, others = split_by_ids(documents, doc_id, passages.select("doc_id"))
     cuts = passages.groupBy(F.col("doc_id").alias("cut__id")).agg(F.to_json(F.collect_set(F.array("start_word", "end_word"))).alias("cut__spans"))
-    marked = documents.join(cuts, documents[doc_id] == cuts["cut__id"], "left").drop("cut__id")
+    marked = concerned.join(cuts, concerned[doc_id] == cuts["cut__id"], "left").drop("cut__id")
     both = marked.withColumn("cut__text", F.when(F.col("cut__spans").isNotNull(), F.to_json(F.array(F.col("cut__spans"), F.coalesce(F.col(text), F.lit(""))))))
 
     def cut(column: pa.Array) -> list:
@@ -149,7 +150,7 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
         return [out]
 
     return (add_columns(both, "cut__text", "cut__done string", cut, [*documents.columns])
-            .withColumn(text, F.coalesce("cut__done", text)).select(documents.columns))
+            .withColumn(text, F.coalesce("cut__done", text)).select(documents.columns).unionByName(others))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
