@@ -28,13 +28,11 @@ from lodestar.streaming.records import (
     fail_on_invalid,
     publish_records,
     read_messages,
+    write_distinct_messages,
     write_messages,
 )
 
 MESSAGE_KEYS = ["topic_partition", "msg_offset"]
-# Redeliveries carry the broker time of the original, so copies are dropped
-# while the watermark (max broker time seen minus this delay) has not passed it.
-DEDUP_DELAY = "30 days"
 PREDICTION_SCHEMA = ("topic_partition int, msg_offset bigint, id bigint, prediction double, "
                      "predicted_label double, value string")
 
@@ -135,22 +133,21 @@ class StreamRun:
 
 
 def start_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str, fmt: str = "parquet",
-                 dedup_delay: str = DEDUP_DELAY, available_now: bool = True,
-                 max_files_per_trigger: int | None = None):
+                 available_now: bool = True, max_files_per_trigger: int | None = None,
+                 topic: str | None = None, starting_offsets: str = "earliest"):
     """Start the scoring stream and its quarantine stream; return both queries.
 
     The model is loaded once, on the driver, when the query is built.
     """
     model = load_model(model_path)
-    messages = read_messages(spark, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    messages = read_messages(spark, source, fmt=fmt, topic=topic, starting_offsets=starting_offsets,
+                             max_files_per_trigger=max_files_per_trigger)
     decoded = decode_messages(messages)
-    unique = (decoded.valid.withWatermark("published_at", dedup_delay)
-              .dropDuplicatesWithinWatermark(MESSAGE_KEYS))
-    scored = score(model, unique).select(*MESSAGE_KEYS, "id", "prediction", "predicted_label")
+    scored = score(model, decoded.valid).select(*MESSAGE_KEYS, "id", "prediction", "predicted_label")
     out = encode_predictions(scored, ("id", "prediction"))
     run = StreamRun(f"{out_dir}/predictions", f"{out_dir}/quarantine", f"{out_dir}/checkpoints")
-    q1 = write_messages(out, run.predictions_path, f"{run.checkpoint_path}/predictions",
-                        available_now=available_now)
+    q1 = write_distinct_messages(out, run.predictions_path, f"{run.checkpoint_path}/predictions", MESSAGE_KEYS,
+                                 "msg_offset", available_now=available_now)
     q2 = write_messages(decoded.invalid, run.quarantine_path, f"{run.checkpoint_path}/quarantine",
                         available_now=available_now)
     return run, [q1, q2]
@@ -240,7 +237,6 @@ def late_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Redelivered copies count once.  ``latest_before`` is the newest broker
     time at lower offsets of the partition (a distributed prefix maximum
     keyed by partition); ``lag_seconds`` is how much older the message is.
-    The largest lag is what the stream's de-duplication delay has to cover.
     """
     rows = messages_raw(spark, tables_dir).select(*MESSAGE_KEYS, "published_at").dropDuplicates(MESSAGE_KEYS)
     with_before = prefix_max(rows, ["msg_offset"], "published_at", "latest_before", partition_by=["topic_partition"])

@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not _is_local(spark):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         root = _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="lodestar-checkpoint-")
     try:
@@ -62,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """Whether the executors run in this machine's own Spark process."""
+    master = spark.conf.get("spark.master", "local")
+    return master == "local" or master.startswith("local[")
+
+
 def application_id(spark: SparkSession) -> str:
     """Identifier of the running application (also under Spark Connect)."""
     try:

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from lodestar.functions.numeric import parse_number
 
 
+_AFTER = "after the lodestar value"
+
+
 def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
@@ -32,19 +35,26 @@ def decode_records(df: DataFrame, fields: Sequence[str], key: str = "id", value:
     names = [*fields, key]
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
     as_number = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-    x = df.withColumn("_lodestar_text", F.from_json(F.col(value), as_text)).withColumn(
-        "_lodestar_num", F.from_json(F.col(value), as_number))
-    parsed = {}
-    for n in names:
-        parsed[n] = F.coalesce(parse_number(F.col(f"_lodestar_text.{n}")),
-                               _finite(F.col(f"_lodestar_num.{n}")))
-    out = x.select(*df.columns, *[parsed[n].alias(n) for n in names])
-    valid = F.lit(True)
-    for n in names:
-        valid = valid & F.col(n).isNotNull()
-    whole = F.col(key) == F.floor(F.col(key))
-    out = out.withColumn("is_valid", F.coalesce(valid & whole, F.lit(False)))
-    return out.withColumn(key, F.when(F.col("is_valid"), F.col(key).cast("bigint")))
+    # A member after the value is only reached if the value is one complete JSON object.
+    whole = F.concat(F.lit('{"value":'), F.col(value), F.lit(f',"{_AFTER}":1}}'))
+
+    def parse(kind: T.StructType) -> Column:
+        around = T.StructType([T.StructField("value", kind), T.StructField(_AFTER, T.IntegerType())])
+        return F.from_json(whole, around, {"allowSingleQuotes": "false"})
+
+    x = df.withColumn("_lodestar_text", parse(as_text)).withColumn("_lodestar_num", parse(as_number))
+    text, number = F.col("_lodestar_text.value"), F.col("_lodestar_num.value")
+    complete = F.col(f"_lodestar_text.{_AFTER}") == 1
+    parsed = {n: F.when(complete, F.coalesce(parse_number(text[n]), _finite(number[n]))) for n in names}
+    # Whole numbers beyond 2**53 don't survive a double.
+    exact = F.when(parse_number(text[key]).isNotNull(), F.trim(text[key]).try_cast("decimal(38,9)"))
+    key_number = F.when(exact.isNotNull(), F.when(exact == F.floor(exact), exact.try_cast("bigint"))).otherwise(
+        F.when(parsed[key] == F.floor(parsed[key]), parsed[key].try_cast("bigint")))
+    valid = complete & key_number.isNotNull()
+    for n in fields:
+        valid = valid & parsed[n].isNotNull()
+    valid = F.coalesce(valid, F.lit(False))
+    return x.select(*df.columns, *[parsed[n].alias(n) for n in fields], F.when(valid, key_number).alias(key), valid.alias("is_valid"))
 
 
 def fail_on_invalid(df: DataFrame, flag: str = "is_valid", describe: Column | None = None) -> DataFrame:
@@ -123,6 +133,34 @@ def write_messages(df: DataFrame, sink: str, checkpoint: str, fmt: str = "json",
     return writer.format(fmt).options(**(options or {})).start(sink)
 
 
+def write_distinct_messages(df: DataFrame, sink: str, checkpoint: str, keys: Sequence[str], position: str,
+                            fmt: str = "json", available_now: bool = True):
+    """Start a stream into a folder that takes every message once, however late or often it comes.
+
+    Each micro-batch leaves out copies within itself and messages whose ``keys`` an earlier
+    batch wrote, of which only the batch's own range of ``position`` is read.  A batch writes
+    under its number, so a retry after a failure replaces what the failed attempt left.
+    """
+    seen = f"{checkpoint}/written-keys"
+
+    def write(batch: DataFrame, number: int) -> None:
+        fresh = batch.dropDuplicates(list(keys)).persist()
+        try:
+            first, last = fresh.agg(F.min(position), F.max(position)).first()
+            new = fresh
+            if number > 0 and first is not None:
+                before = (batch.sparkSession.read.parquet(seen).where(F.col("batch") < number)
+                          .where(F.col(position).between(first, last)).select(*keys))
+                new = fresh.join(before, list(keys), "left_anti")
+            new.select(df.columns).write.mode("overwrite").format(fmt).save(f"{sink}/batch={number}")
+            fresh.select(*keys).write.mode("overwrite").parquet(f"{seen}/batch={number}")
+        finally:
+            fresh.unpersist()
+
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def publish_records(df: DataFrame, sink: str, fmt: str = "text", topic: str | None = None,
                     mode: str = "append") -> str:
     """Append each row's ``value`` message to a folder or a Kafka topic (batch)."""
