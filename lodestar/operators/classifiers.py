@@ -137,17 +137,19 @@ def grid_search(spark: SparkSession, df: DataFrame, label: str, features: Sequen
 
     Folds come from ``fold_col``, numbered 0..folds-1 (the same for every point).  Returns the best
     point refit on all rows, and a table of every point's mean AUC with the
-    best flagged (ties go to the earliest point in grid order).
+    best flagged (ties go to the earliest point in grid order).  The feature
+    steps learn nothing but the label values, so they are fitted once.
     """
-    pipeline = _pipeline(features, label, estimator)
+    prepare = Pipeline(stages=_pipeline(features, label, estimator).getStages()[:-1]).fit(df)
     maps, points = param_grid(estimator, grid)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
+    cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps, evaluator=evaluator,
                         foldCol=fold_col, numFolds=folds, parallelism=parallelism)
-    fitted = cv.fit(df)
+    fitted = cv.fit(prepare.transform(df))
     table, best = _grid_table(spark, grid, points, list(fitted.avgMetrics), column_names)
-    return GridSearchResult(model=fitted.bestModel, table=table, best=points[best])
+    model = PipelineModel(stages=[*prepare.stages, fitted.bestModel])
+    return GridSearchResult(model=model, table=table, best=points[best])
 
 
 def _grid_table(spark: SparkSession, grid: dict[str, list], points: list[dict], metrics: list[float],

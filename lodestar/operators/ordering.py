@@ -3,109 +3,74 @@
 ``row_number()`` over an unpartitioned window moves every row to one task.
 These operators number rows the distributed way instead:
 
-1. Cut the first sort key into buckets at approximate quantiles (one cheap
-   sketch pass over a single column, or a bounded key sample when there are
-   many buckets), so each bucket holds a bounded share of the rows whatever
-   the key distribution.
-2. Count (or sum a weight) per bucket with map-side combine; the per-bucket
-   table has at most ``MAX_BUCKETS`` rows, so its running sum is computed in one
-   small task and broadcast back with a proven size bound.
+1. Range-partition the rows by the whole sort key and write them with the
+   number of their partition, so buckets are balanced even where one value
+   of the first key holds many rows, and later steps see the same buckets
+   after an executor is lost.
+2. Count (or sum a weight) per bucket with map-side combine.  There are as many
+   buckets as shuffle partitions, so their running sum is computed in one small
+   task and broadcast back with a known size bound.
 3. Number rows inside each bucket with a window partitioned by the bucket.
 
 Exact copies of a row are collapsed first (``groupBy`` on every column with a
-copy count, combined map-side), so a group of identical rows, however large,
-never reaches a sort as more than one row.  Copies are expanded again at the
-end in bounded chunks.  Every expression is deterministic, so a recomputed
-partition after an executor loss yields the same numbers.
+copy count, combined map-side) and dealt on as chunks of at most ``COPY_CHUNK``
+copies, so a group of identical rows, however large, is spread over the tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 100_000
-# Up to this many buckets the edges come from an approximate-quantile sketch;
-# beyond it, from a sorted sample of about SAMPLE_PER_BUCKET keys per bucket.
-SKETCH_BUCKETS = 1_000
-SAMPLE_PER_BUCKET = 20
-COPY_CHUNK = 1_000_000
+from lodestar.session import materialize
+
+COPY_CHUNK = 1_000
 
 _BUCKET = "_lodestar_bucket"
 
 
-def _other_columns(df: DataFrame, order_by: Sequence[str]) -> list[str]:
-    return [c for c in df.columns if c not in order_by and not c.startswith("_lodestar")]
+def ordered_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` cut into buckets that are numbered in ``order_by`` order, and read it back.
 
+    There are as many buckets as shuffle partitions unless ``buckets`` says otherwise.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.repartitionByRange(n, *order_by).withColumn(_BUCKET, F.spark_partition_id())
+    return materialize(df.sparkSession, cut, "ordered-rows")
 
-def bucket_rows(df: DataFrame, key: str, boundary_source: DataFrame | None = None,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add a monotone bucket index of ``key`` (NULL keys go to bucket -1).
 
-    Bucket edges are approximate quantiles of ``key`` in ``boundary_source``
-    (default ``df``); their number is bounded by ``MAX_BUCKETS``.
-    """
-    source = df if boundary_source is None else boundary_source
-    n = source.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        return df.withColumn(_BUCKET, F.lit(0))
-    keys = source.select(F.col(key).cast("double").alias(key))
-    if buckets <= SKETCH_BUCKETS:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = keys.approxQuantile(key, probs, 1.0 / (4 * buckets))
-    else:
-        # A bounded sample: at most about SAMPLE_PER_BUCKET * MAX_BUCKETS keys reach the
-        # driver.  Edges only balance the buckets; both passes use the same literal
-        # edges, so the numbering is exact whatever the sample.
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-        sample = sorted(r[0] for r in keys.filter(F.col(key).isNotNull()).sample(fraction, seed=17).collect())
-        cuts = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)] if sample else []
-    cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
-    if not cuts:
-        return df.withColumn(_BUCKET, F.lit(0))
-    splits = [-math.inf, *cuts, math.inf]
-    tmp = "_lodestar_key_double"
-    with_key = df.withColumn(tmp, F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET,
-                          handleInvalid="keep").transform(with_key)
-    return bucketed.withColumn(_BUCKET, F.coalesce(F.col(_BUCKET).cast("int"), F.lit(-1))).drop(tmp)
+def _total_order(df: DataFrame, order_by: Sequence[str]) -> list[str]:
+    return [*order_by, *[c for c in df.columns if c not in order_by]]
 
 
 def prefix_sum(df: DataFrame, order_by: Sequence[str], weight: str, name: str,
-               boundary_source: DataFrame | None = None,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over all rows before this one in ``order_by``.
 
     Rows equal on ``order_by`` are ordered by their remaining columns, so the
-    result is deterministic.  The first key must be numeric and ascending.
+    result is deterministic.
     """
-    order_by = list(order_by)
-    x = bucket_rows(df, order_by[0], boundary_source, rows_per_bucket)
+    order = _total_order(df, order_by)
+    x = ordered_buckets(df, order, buckets)
     per_bucket = x.groupBy(_BUCKET).agg(F.sum(weight).alias("_lodestar_bucket_total"))
     offsets = per_bucket.select(
         _BUCKET,
         F.coalesce(F.sum("_lodestar_bucket_total").over(
             Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_lodestar_bucket_offset"))
-    tiebreak = _other_columns(df, order_by)
-    w = (Window.partitionBy(_BUCKET).orderBy(*order_by, *tiebreak)
+    w = (Window.partitionBy(_BUCKET).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     y = x.withColumn("_lodestar_running", F.sum(weight).over(w))
-    # offsets has at most MAX_BUCKETS rows: a bounded broadcast.
+    # offsets has one row a bucket: a bounded broadcast.
     y = y.join(F.broadcast(offsets), _BUCKET)
     y = y.withColumn(name, F.col("_lodestar_bucket_offset") + F.col("_lodestar_running") - F.col(weight))
     return y.drop(_BUCKET, "_lodestar_bucket_offset", "_lodestar_running")
 
 
 def prefix_max(df: DataFrame, order_by: Sequence[str], value: str, name: str,
-               partition_by: Sequence[str] = (),
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Add ``name`` = the largest ``value`` over all earlier rows in ``order_by``.
 
     With ``partition_by``, "earlier" means earlier rows with the same key.
@@ -115,16 +80,15 @@ def prefix_max(df: DataFrame, order_by: Sequence[str], value: str, name: str,
     each bucket, so a key with a large share of the rows is still cut into
     many tasks.
     """
-    order_by = list(order_by)
     keys = list(partition_by)
-    x = bucket_rows(df, order_by[0], rows_per_bucket=rows_per_bucket)
+    order = _total_order(df, order_by)
+    x = ordered_buckets(df, order, buckets)
     per_bucket = x.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_lodestar_bucket_max"))
     before = per_bucket.select(
         *keys, _BUCKET, F.max("_lodestar_bucket_max").over(
             Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_lodestar_before_bucket"))
-    tiebreak = [c for c in _other_columns(df, order_by) if c not in keys]
-    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order_by, *tiebreak)
+    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*[c for c in order if c not in keys])
          .rowsBetween(Window.unboundedPreceding, -1))
     y = x.withColumn("_lodestar_inside", F.max(value).over(w))
     if keys:
@@ -132,7 +96,7 @@ def prefix_max(df: DataFrame, order_by: Sequence[str], value: str, name: str,
         # the planner broadcasts only when the measured table is small.
         y = y.join(before, [*keys, _BUCKET])
     else:
-        # at most MAX_BUCKETS rows: a bounded broadcast.
+        # one row a bucket: a bounded broadcast.
         y = y.join(F.broadcast(before), _BUCKET)
     y = y.withColumn(name, F.greatest(F.col("_lodestar_before_bucket"), F.col("_lodestar_inside")))
     return y.drop(_BUCKET, "_lodestar_before_bucket", "_lodestar_inside")
@@ -143,6 +107,13 @@ def collapse_copies(df: DataFrame, name: str = "_lodestar_copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def chunk_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row for every ``chunk`` copies: ``_lodestar_chunk`` numbers them, ``count_col`` becomes each one's share."""
+    c = F.col(count_col).cast("bigint")
+    x = df.withColumn("_lodestar_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((c - 1) / F.lit(chunk)))))
+    return x.withColumn(count_col, F.least(F.lit(chunk).cast("bigint"), c - F.col("_lodestar_chunk") * F.lit(chunk)))
+
+
 def explode_copies(df: DataFrame, count_col: str, index_col: str,
                    chunk: int = COPY_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times, numbering the copies from 0.
@@ -150,17 +121,13 @@ def explode_copies(df: DataFrame, count_col: str, index_col: str,
     Copies are generated in chunks of at most ``chunk`` so no single array
     grows with the size of a copy group.
     """
-    c = F.col(count_col).cast("bigint")
-    chunks = F.sequence(F.lit(0).cast("bigint"), F.ceil(c / F.lit(chunk)).cast("bigint") - 1)
-    x = df.withColumn("_lodestar_chunk", F.explode(chunks))
-    lo = F.col("_lodestar_chunk") * F.lit(chunk)
-    hi = F.least(c, lo + F.lit(chunk)) - 1
-    x = x.withColumn(index_col, F.explode(F.sequence(lo, hi)))
-    return x.drop("_lodestar_chunk")
+    x = chunk_copies(df.withColumn("_lodestar_left", F.col(count_col)), "_lodestar_left", chunk)
+    first = F.col("_lodestar_chunk") * F.lit(chunk)
+    x = x.withColumn(index_col, F.explode(F.sequence(first, first + F.col("_lodestar_left") - 1)))
+    return x.drop("_lodestar_chunk", "_lodestar_left")
 
 
-def add_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def add_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id", buckets: int | None = None) -> DataFrame:
     """Add a gap-free 0..n-1 position in ``order_by`` order.
 
     ``order_by`` should be a total order up to exact copies; exact copies are
@@ -168,12 +135,10 @@ def add_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id",
     but different elsewhere are ordered by their other columns.
     """
     cols = df.columns
-    copies = collapse_copies(df)
-    numbered = prefix_sum(copies, list(order_by), "_lodestar_copies", "_lodestar_first",
-                          boundary_source=df, rows_per_bucket=rows_per_bucket)
-    out = explode_copies(numbered, "_lodestar_copies", "_lodestar_copy")
-    out = out.withColumn(name, (F.col("_lodestar_first") + F.col("_lodestar_copy")).cast("bigint"))
-    return out.select(name, *cols)
+    chunks = chunk_copies(collapse_copies(df), "_lodestar_copies")
+    numbered = prefix_sum(chunks, _total_order(df, order_by), "_lodestar_copies", "_lodestar_first", buckets)
+    positions = F.sequence(F.col("_lodestar_first"), F.col("_lodestar_first") + F.col("_lodestar_copies") - 1)
+    return numbered.select(F.explode(positions).alias(name), *cols)
 
 
 def sort_rows(df: DataFrame, *keys: str) -> DataFrame:

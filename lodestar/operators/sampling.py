@@ -113,11 +113,8 @@ def per_user_holdout(df: DataFrame, user: str, order_by: Sequence[str], start: i
     taken = F.greatest(F.lit(0), F.least(F.col("_lodestar_hi"), F.lit(stop)) - F.greatest(lo, F.lit(start)) + 1)
     cand = first.withColumn("_lodestar_t", taken.cast("bigint")).filter(F.col("_lodestar_t") > 0)
     if max_test > 0:
-        # Bucket edges come from the raw key column (a cheap scan) rather than the
-        # candidates, whose pipeline would otherwise run once more per edge pass.
         walk = [*order_by, *([user] if user not in order_by else [])]
-        cand = prefix_sum(cand.drop("_lodestar_hi"), walk, "_lodestar_t", "_lodestar_before",
-                          boundary_source=df.select(order_by[0]))
+        cand = prefix_sum(cand.drop("_lodestar_hi"), walk, "_lodestar_t", "_lodestar_before")
         kept = F.greatest(F.lit(0), F.least(F.col("_lodestar_t"), F.lit(max_test) - F.col("_lodestar_before")))
         cand = cand.withColumn("_lodestar_kept", kept)
     else:

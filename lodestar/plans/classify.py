@@ -10,8 +10,6 @@ a grid search read materialized rows instead of re-running the preparation.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -37,7 +35,7 @@ from lodestar.operators.classifiers import (
 from lodestar.operators.metrics import accuracy_summary, class_report, roc_auc
 from lodestar.operators.sampling import hash_folds, random_split
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, feature_rows_filter, split_survey
-from lodestar.session import application_id, materialize, work_path
+from lodestar.session import materialize, work_path
 
 FIT_SPLIT_SEED = 1
 FOLD_SEED = 2
@@ -46,22 +44,6 @@ GRID_PARALLELISM = 4
 _GRID_NAMES = {"maxBins": "max_bins", "maxDepth": "max_depth", "impurity": "impurity", "maxIter": "max_iter"}
 
 
-_SESSION_RESULTS: dict[tuple, object] = {}
-
-
-def session_result(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], object]):
-    """Compute a result once per Spark application and tables folder, then reuse it.
-
-    The fitting data, the cross-validation of each grid and the saved boosted
-    model are each needed by several jobs; within one application they are
-    built once.
-    """
-    key = (application_id(spark), os.path.abspath(tables_dir), name)
-    if key not in _SESSION_RESULTS:
-        _SESSION_RESULTS[key] = build()
-    return _SESSION_RESULTS[key]
-
-
 @dataclass
 class ClassifierData:
     fit: DataFrame
@@ -69,22 +51,23 @@ class ClassifierData:
     counts: DataFrame
 
 
-def classifier_data(spark: SparkSession, tables_dir: str) -> ClassifierData:
-    """Complete train-side rows split into a fitting share (with CV folds) and a test share."""
-    return session_result(spark, tables_dir, "classifier-data", lambda: build_classifier_data(spark, tables_dir))
-
+def classifier_data(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> ClassifierData:
+    """Complete train-side rows split into a fitting share (with CV folds) and a test share.
 
-def build_classifier_data(spark: SparkSession, tables_dir: str) -> ClassifierData:
+    How many rows were kept and excluded is written as table ``row_counts`` under ``out_dir``.
+    """
     train_side = split_survey(spark, tables_dir).filter(F.col("split") == "train")
     complete = feature_rows_filter() & F.col(LABEL).isNotNull()
     counts = train_side.agg(F.sum(complete.cast("long")).alias("kept_rows"),
                             F.sum((~complete).cast("long")).alias("excluded_rows"))
+    counts_path = f"{out_dir or work_path(spark, 'classifier')}/row_counts"
+    counts.write.mode("error").parquet(counts_path)
     rows = train_side.filter(complete).select("id", *SURVEY_FEATURES, LABEL)
     rows = random_split(rows, "id", (0.8, 0.2), seed=FIT_SPLIT_SEED, name="share", labels=("fit", "test"))
     rows = materialize(spark, hash_folds(rows, "id", FOLDS, seed=FOLD_SEED, name="fold"), "classifier-rows")
     fit = rows.filter(F.col("share") == "fit").drop("share")
     test = rows.filter(F.col("share") == "test").drop("share", "fold")
-    return ClassifierData(fit=fit, test=test, counts=counts)
+    return ClassifierData(fit=fit, test=test, counts=spark.read.parquet(counts_path))
 
 
 def test_report(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -94,7 +77,12 @@ def test_report(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 def test_quality(model: PipelineModel, test: DataFrame) -> DataFrame:
     """One row: test AUC from the class-1 probability, accuracy and majority share."""
-    scored = score(model, test)
+    return scored_quality(score(model, test))
+
+
+def scored_quality(scored: DataFrame) -> DataFrame:
+    """Rows, accuracy, majority share and AUC of scored rows, which are written once for all of them."""
+    scored = materialize(scored.sparkSession, scored.select(LABEL, "predicted_label", "probability_1"), "scored-rows")
     auc = roc_auc(scored, F.col(LABEL) == 1.0, "probability_1").select("auc").scalar()
     return accuracy_summary(scored, LABEL, "predicted_label").select("*", auc.alias("auc"))
 
@@ -132,80 +120,67 @@ class SavedModel:
     data: ClassifierData
 
 
-def train_and_save_boosted(spark: SparkSession, tables_dir: str, path: str | None = None) -> SavedModel:
+def train_and_save_boosted(spark: SparkSession, tables_dir: str, path: str | None = None,
+                           out_dir: str | None = None) -> SavedModel:
     """Fit boosted trees (20 rounds, depth 10, 28 bins, step 0.1) and save the pipeline."""
-    data = classifier_data(spark, tables_dir)
+    data = classifier_data(spark, tables_dir, out_dir)
     model = _fit_boosted(data)
     target = save_model(model, path or work_path(spark, "boosted-model"))
     return SavedModel(model=model, path=target, data=data)
 
 
-def saved_boosted_model(spark: SparkSession, tables_dir: str) -> SavedModel:
-    """The boosted model of this tables folder, trained and saved once per application."""
-    return session_result(spark, tables_dir, "boosted-model", lambda: train_and_save_boosted(spark, tables_dir))
-
-
-def train_boosted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_boosted_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted trees' per-class test report; the fitted model is saved for the scorers."""
-    saved = saved_boosted_model(spark, tables_dir)
+    saved = train_and_save_boosted(spark, tables_dir, out_dir=out_dir)
     return test_report(saved.model, saved.data.test)
 
 
-def tree_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | None = None) -> GridSearchResult:
-    if data is None:
-        return session_result(spark, tables_dir, "tree-grid",
-                              lambda: tree_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
+def tree_grid(spark: SparkSession, data: ClassifierData) -> GridSearchResult:
     return grid_search(spark, data.fit, LABEL, SURVEY_FEATURES, decision_tree(), TREE_GRID, "fold",
                        FOLDS, GRID_PARALLELISM, _GRID_NAMES)
 
 
-def forest_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | None = None) -> GridSearchResult:
-    if data is None:
-        return session_result(spark, tables_dir, "forest-grid",
-                              lambda: forest_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
+def forest_grid(spark: SparkSession, data: ClassifierData) -> GridSearchResult:
     return grid_search(spark, data.fit, LABEL, SURVEY_FEATURES, random_forest(num_trees=2, seed=0), FOREST_GRID,
                        "fold", FOLDS, GRID_PARALLELISM, _GRID_NAMES)
 
 
-def boosted_grid(spark: SparkSession, tables_dir: str, data: ClassifierData | None = None) -> GridSearchResult:
-    if data is None:
-        return session_result(spark, tables_dir, "boosted-grid",
-                              lambda: boosted_grid(spark, tables_dir, classifier_data(spark, tables_dir)))
+def boosted_grid(spark: SparkSession, data: ClassifierData) -> GridSearchResult:
     return staged_boosting_search(spark, data.fit, LABEL, SURVEY_FEATURES, BOOSTED_GRID, "fold", FOLDS,
                                   GRID_PARALLELISM, column_names=_GRID_NAMES)
 
 
 def tree_grid_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated mean AUC of each of the 40 tree grid points, best flagged."""
-    return tree_grid(spark, tables_dir).table
+    return tree_grid(spark, classifier_data(spark, tables_dir)).table
 
 
 def forest_grid_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated mean AUC of each of the 40 two-tree forest grid points, best flagged."""
-    return forest_grid(spark, tables_dir).table
+    return forest_grid(spark, classifier_data(spark, tables_dir)).table
 
 
 def boosted_grid_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated mean AUC of each of the 18 boosted-tree grid points, best flagged."""
-    return boosted_grid(spark, tables_dir).table
+    return boosted_grid(spark, classifier_data(spark, tables_dir)).table
 
 
-def tune_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_tree_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best tree of the 40-point grid, refit on the fitting share; per-class test report."""
-    data = classifier_data(spark, tables_dir)
-    return test_report(tree_grid(spark, tables_dir).model, data.test)
+    data = classifier_data(spark, tables_dir, out_dir)
+    return test_report(tree_grid(spark, data).model, data.test)
 
 
-def tune_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_forest_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best two-tree forest of the 40-point grid; per-class test report."""
-    data = classifier_data(spark, tables_dir)
-    return test_report(forest_grid(spark, tables_dir).model, data.test)
+    data = classifier_data(spark, tables_dir, out_dir)
+    return test_report(forest_grid(spark, data).model, data.test)
 
 
-def tune_boosted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_boosted_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best boosted model of the 18-point grid; per-class test report."""
-    data = classifier_data(spark, tables_dir)
-    return test_report(boosted_grid(spark, tables_dir).model, data.test)
+    data = classifier_data(spark, tables_dir, out_dir)
+    return test_report(boosted_grid(spark, data).model, data.test)
 
 
 def holdout_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,17 +195,18 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str
     return score(model, holdout_feature_rows(spark, tables_dir))
 
 
-def score_survey_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved boosted model applied to the holdout rows: index, label value and P(label 1.0)."""
-    saved = saved_boosted_model(spark, tables_dir)
-    scored = score_with_saved_model(spark, tables_dir, saved.path)
+def score_survey_batch(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Boosted model applied to the holdout rows: index, label value and P(label 1.0).
+
+    Without the path of a saved model, one is trained and saved first.
+    """
+    path = model_path or train_and_save_boosted(spark, tables_dir).path
+    scored = score_with_saved_model(spark, tables_dir, path)
     return scored.select("id", "prediction", "predicted_label", "probability_1")
 
 
-def holdout_auc_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC, accuracy and majority share of the saved boosted model on labelled holdout rows."""
-    saved = saved_boosted_model(spark, tables_dir)
-    scored = score_with_saved_model(spark, tables_dir, saved.path).filter(F.col(LABEL).isNotNull())
-    auc = roc_auc(scored, F.col(LABEL) == 1.0, "probability_1").select("auc").scalar()
-    acc = accuracy_summary(scored, LABEL, "predicted_label")
-    return acc.select(F.col("rows").alias("scored_rows"), auc.alias("auc"), "accuracy", "majority_share")
+def holdout_auc_saved_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """AUC, accuracy and majority share of a saved boosted model on labelled holdout rows."""
+    path = model_path or train_and_save_boosted(spark, tables_dir).path
+    scored = score_with_saved_model(spark, tables_dir, path).filter(F.col(LABEL).isNotNull())
+    return scored_quality(scored).select(F.col("rows").alias("scored_rows"), "auc", "accuracy", "majority_share")

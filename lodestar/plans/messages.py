@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.classifiers import load_model, score
 from lodestar.operators.metrics import class_report
 from lodestar.operators.ordering import prefix_max
-from lodestar.plans.classify import saved_boosted_model, session_result
+from lodestar.plans.classify import train_and_save_boosted
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, parse_survey, survey_raw, write_survey_split
 from lodestar.session import read_table, table_path, work_path
 from lodestar.streaming.records import (
@@ -86,10 +86,15 @@ def decode_messages(messages: DataFrame, on_error: str = "drop") -> DecodedMessa
     return DecodedMessages(valid=valid, invalid=invalid)
 
 
-def decode_survey_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the valid survey messages, one per (partition, offset)."""
-    valid = decode_messages(messages_raw(spark, tables_dir)).valid
-    return valid.dropDuplicates(MESSAGE_KEYS).select(*MESSAGE_KEYS, "id", *SURVEY_FEATURES)
+def decode_survey_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the valid survey messages, one per (partition, offset).
+
+    The invalid ones are written as table ``quarantine`` under ``out_dir``.
+    """
+    decoded = decode_messages(messages_raw(spark, tables_dir))
+    target = f"{out_dir or work_path(spark, 'decoded-messages')}/quarantine"
+    decoded.invalid.dropDuplicates(MESSAGE_KEYS).write.mode("error").parquet(target)
+    return decoded.valid.dropDuplicates(MESSAGE_KEYS).select(*MESSAGE_KEYS, "id", *SURVEY_FEATURES)
 
 
 def distinct_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,18 +172,13 @@ def run_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str,
     return run
 
 
-def score_stream_run(spark: SparkSession, tables_dir: str) -> StreamRun:
-    """The scorer's run over the record topic, made once per application and tables folder."""
-    def start() -> StreamRun:
-        saved = saved_boosted_model(spark, tables_dir)
-        return run_scorer(spark, table_path(tables_dir, "health_messages"), saved.path,
-                          work_path(spark, "stream-scorer"))
-    return session_result(spark, tables_dir, "stream-run", start)
+def score_message_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Streamed predictions per distinct valid message, read back from the sink.
 
-
-def score_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed predictions per distinct valid message, read back from the sink."""
-    run = score_stream_run(spark, tables_dir)
+    Without the path of a saved model, one is trained and saved first.
+    """
+    path = model_path or train_and_save_boosted(spark, tables_dir).path
+    run = run_scorer(spark, table_path(tables_dir, "health_messages"), path, work_path(spark, "stream-scorer"))
     return run.predictions(spark).select(*MESSAGE_KEYS, "id", "prediction", "predicted_label")
 
 
@@ -188,9 +188,9 @@ def survey_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("row_no", LABEL).dropDuplicates(["row_no"])
 
 
-def stream_prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_prediction_report(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Per-class report of the streamed predictions against the survey's smoker labels."""
-    predictions = score_message_stream(spark, tables_dir)
+    predictions = score_message_stream(spark, tables_dir, model_path)
     truth = survey_labels(spark, tables_dir).withColumnRenamed("row_no", "id")
     pairs = predictions.join(truth, "id").filter(F.col(LABEL).isNotNull())
     return class_report(pairs, LABEL, "predicted_label")

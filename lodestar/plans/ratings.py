@@ -287,19 +287,20 @@ class IngestOutput:
 
 def ingest_rating_lines_to(spark: SparkSession, tables_dir: str, path: str | None = None,
                            on_error: str = "drop") -> IngestOutput:
-    """Parse rating lines; write typed rows and the quarantined lines as Parquet tables."""
+    """Parse rating lines; write ``ratings``, ``quarantine`` and ``line_counts`` tables under ``path``."""
     lines = read_table(spark, tables_dir, "rating_lines")
     result = ingest_lines(lines, on_error=on_error)
     base = path or work_path(spark, "rating-lines")
     rows_path, quarantine_path = f"{base}/ratings", f"{base}/quarantine"
     result.rows.write.mode("error").parquet(rows_path)
     result.invalid.write.mode("error").parquet(quarantine_path)
+    result.counts.write.mode("error").parquet(f"{base}/line_counts")
     return IngestOutput(result=result, rows_path=rows_path, quarantine_path=quarantine_path)
 
 
-def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_rating_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of the valid rating lines, as written to the typed table."""
-    out = ingest_rating_lines_to(spark, tables_dir)
+    out = ingest_rating_lines_to(spark, tables_dir, out_dir)
     return spark.read.parquet(out.rows_path)
 
 

@@ -179,9 +179,14 @@ def assemble_survey(spark: SparkSession, tables_dir: str) -> AssembledSurvey:
     return AssembledSurvey(rows=rows, counts=counts)
 
 
-def assemble_survey_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 21 answers of each complete survey row as one feature array, Smoker copied."""
-    return assemble_survey(spark, tables_dir).rows
+def assemble_survey_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 21 answers of each complete survey row as one feature array, Smoker copied.
+
+    How many rows were kept and excluded is written as table ``row_counts`` under ``out_dir``.
+    """
+    assembled = assemble_survey(spark, tables_dir)
+    assembled.counts.write.mode("error").parquet(f"{out_dir or work_path(spark, 'survey-features')}/row_counts")
+    return assembled.rows
 
 
 @dataclass

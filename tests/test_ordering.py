@@ -19,11 +19,11 @@ def _rows_with_copies():
     return rows
 
 
-def test_add_row_id_gap_free_with_copies(spark, monkeypatch):
+def test_add_row_id_gap_free_with_copies(spark):
     rows = _rows_with_copies()
     df = spark.createDataFrame(rows, "seq long, user long, v string").repartition(7)
-    for per_bucket in (50, 1_000_000):
-        out = add_row_id(df, ["seq", "user"], "id", rows_per_bucket=per_bucket).collect()
+    for buckets in (1, 20):
+        out = add_row_id(df, ["seq", "user"], "id", buckets=buckets).collect()
         assert sorted(r.id for r in out) == list(range(len(rows)))
         ordered = [(r.seq, r.user) for r in sorted(out, key=lambda r: r.id)]
         assert ordered == sorted((s, u) for s, u, _ in rows)
@@ -32,8 +32,8 @@ def test_add_row_id_gap_free_with_copies(spark, monkeypatch):
 def test_add_row_id_same_after_repartition(spark):
     rows = _rows_with_copies()
     a = spark.createDataFrame(rows, "seq long, user long, v string")
-    one = {(r.id, r.seq, r.user, r.v) for r in add_row_id(a, ["seq", "user"], rows_per_bucket=60).collect()}
-    two = {(r.id, r.seq, r.user, r.v) for r in add_row_id(a.repartition(3), ["seq", "user"], rows_per_bucket=60).collect()}
+    one = {(r.id, r.seq, r.user, r.v) for r in add_row_id(a, ["seq", "user"], buckets=9).collect()}
+    two = {(r.id, r.seq, r.user, r.v) for r in add_row_id(a.repartition(3), ["seq", "user"], buckets=9).collect()}
     assert one == two
 
 
@@ -41,7 +41,7 @@ def test_prefix_sum_matches_running_total(spark):
     rnd = random.Random(5)
     rows = [(float(rnd.randint(0, 50)), rnd.randint(0, 9), i) for i in range(400)]
     df = spark.createDataFrame(rows, "k double, w long, tag long")
-    out = prefix_sum(df, ["k"], "w", "before", rows_per_bucket=40).collect()
+    out = prefix_sum(df, ["k"], "w", "before", buckets=9).collect()
     expected = {}
     total = 0
     for k, w, tag in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
@@ -94,29 +94,24 @@ def test_kfold_blocks(spark):
     assert sides.filter("side = 'test'").count() == 8
 
 
-def test_bucket_count_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_BUCKETS", 3)
-    df = spark.range(0, 100)
-    b = ordering.bucket_rows(df, "id", rows_per_bucket=1)
-    assert b.select("_lodestar_bucket").distinct().count() <= 4
-
-
-def test_sampled_bucket_edges_keep_ids_exact(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SKETCH_BUCKETS", 2)
-    rows = _rows_with_copies()
-    df = spark.createDataFrame(rows, "seq long, user long, v string")
-    out = add_row_id(df, ["seq", "user"], "id", rows_per_bucket=40).collect()
-    assert sorted(r.id for r in out) == list(range(len(rows)))
-    ordered = [(r.seq, r.user) for r in sorted(out, key=lambda r: r.id)]
-    assert ordered == sorted((s, u) for s, u, _ in rows)
-
+def test_hot_first_key_and_hot_copies_are_spread_over_buckets(spark):
+    hot_key = spark.range(0, 4000).select(F.lit(7).alias("seq"), F.col("id").alias("user"))
+    copies = spark.range(0, 50_000).select(F.lit(8).alias("seq"), F.lit(1).cast("long").alias("user"))
+    buckets = ordering.ordered_buckets(hot_key, ["seq", "user"], 8).groupBy("_lodestar_bucket").count().collect()
+    assert len(buckets) == 8 and max(r["count"] for r in buckets) < 1000
+    chunks = ordering.chunk_copies(ordering.collapse_copies(copies), "_lodestar_copies")
+    assert chunks.count() == 50 and chunks.agg(F.sum("_lodestar_copies")).first()[0] == 50_000
+    out = add_row_id(hot_key.union(copies), ["seq", "user"], "id", buckets=8)
+    n = out.agg(F.count("id"), F.count_distinct("id"), F.min("id"), F.max("id")).first()
+    assert tuple(n) == (54_000, 54_000, 0, 53_999)
+    assert out.where("seq = 7 AND id <> user").count() == 0
 
 
 def test_prefix_max_matches_running_maximum(spark):
     rnd = random.Random(9)
     rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in range(500)]
     df = spark.createDataFrame(rows, "k long, v long")
-    out = {r.k: r.before for r in prefix_max(df, ["k"], "v", "before", rows_per_bucket=37).collect()}
+    out = {r.k: r.before for r in prefix_max(df, ["k"], "v", "before", buckets=9).collect()}
     best = None
     for k, v in rows:
         assert out[k] == best
@@ -130,7 +125,7 @@ def test_prefix_max_within_keys(spark):
     rows = [(i, rnd.choice("abc"), rnd.choice([None, rnd.randint(0, 100)])) for i in range(300)]
     df = spark.createDataFrame(rows, "k long, g string, v long")
     out = {r.k: r.before for r in prefix_max(df, ["k"], "v", "before", partition_by=["g"],
-                                             rows_per_bucket=29).collect()}
+                                             buckets=9).collect()}
     best = {}
     for k, g, v in rows:
         assert out[k] == best.get(g)

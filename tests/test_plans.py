@@ -41,7 +41,7 @@ def test_aggregations_combine_map_side(spark, small):
 def test_numbering_window_is_partitioned_by_bucket(spark):
     from lodestar.operators.ordering import add_row_id
     df = spark.range(0, 2000).select((F.col("id") % 700).alias("seq"), F.col("id").alias("v"))
-    plan = _plan(add_row_id(df, ["seq"], rows_per_bucket=100))
+    plan = _plan(add_row_id(df, ["seq"], buckets=8))
     assert "hashpartitioning(_lodestar_bucket" in plan
     # the only single-partition exchange feeds the per-bucket totals, not the rows
     for block in plan.split("Exchange SinglePartition")[1:]:
