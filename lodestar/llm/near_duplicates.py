@@ -27,8 +27,6 @@ TREES, DEPTH = 12, 8
 LEAST_DEPTH, CROWD = 3, 4096
 #: How far an estimated similarity may lie below the true one (about three standard errors).
 SLACK = 0.14
-#: Every round, each class proposes this many times more partners outside its component, until none is left out.
-WIDEN = 8
 
 _MULTIPLIERS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -75,8 +73,8 @@ def _regions(keys: np.ndarray, start: int, stop: int, depth: int) -> Iterator[tu
             yield a, b
 
 
-def _propose(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, partners: int, least: float) -> Iterator[np.ndarray]:
-    """For every row its most similar rows of other groups in its region: both ids, and 1 if the row has more such partners."""
+def _propose(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, nearest: bool, least: float) -> Iterator[np.ndarray]:
+    """Pairs of ids: for every row the similar rows of other groups in its region, or only the nearest."""
     for start, stop in _regions(keys, 0, len(keys), LEAST_DEPTH + 1):
         if (groups[start:stop] == groups[start]).all():
             continue
@@ -85,16 +83,17 @@ def _propose(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np
         for a in range(0, len(own), step):
             same = (own[a:a + step, None] == own[None]).sum(2, dtype=np.uint8 if own.shape[1] < 256 else np.int32).astype(np.int16)
             same[groups[start + a:start + a + len(same), None] == groups[None, start:stop]] = -1
-            best = np.argsort(-same, 1, kind="stable")[:, :partners]
-            more = (same >= least * own.shape[1]).sum(1) > partners
-            row, column = np.nonzero(np.take_along_axis(same, best, 1) >= least * own.shape[1])
-            yield np.stack([ids[start + a + row], ids[start + best[row, column]], more[row]], 1)
+            alike = same >= least * own.shape[1]
+            if nearest:
+                alike &= np.arange(len(own)) == same.argmax(1)[:, None]
+            row, column = np.nonzero(alike)
+            yield np.stack([ids[start + a + row], ids[start + column]], 1)
 
 
-def candidate_pairs(classes: DataFrame, partners: int, percent: int = PERCENT) -> DataFrame:
+def candidate_pairs(classes: DataFrame, nearest: bool, percent: int = PERCENT) -> DataFrame:
     """Pairs ``a < b`` of classes (``rep``, ``component``, ``sketch``) that may be similar, from every tree's sorted order.
 
-    ``more`` tells that one of the two has further partners beyond the given number.
+    With ``nearest``, each class proposes one partner a tree; otherwise all outside its component.
     """
     ship_package(classes.sparkSession)
     trees = [F.struct(F.lit(t).alias("tree"), F.substring("sketch", t * DEPTH + 1, DEPTH).alias("key")) for t in range(TREES)]
@@ -108,12 +107,12 @@ def candidate_pairs(classes: DataFrame, partners: int, percent: int = PERCENT) -
         tree, ids, groups = (rows.column(i).to_numpy() for i in (0, 2, 3))
         keys = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, DEPTH)
         sketches = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
-        for pairs in _propose(np.hstack([tree[:, None].astype(np.uint8), keys]), ids, groups, sketches, partners, percent / 100 - SLACK):
-            pairs[:, :2].sort(1)
+        for pairs in _propose(np.hstack([tree[:, None].astype(np.uint8), keys]), ids, groups, sketches, nearest, percent / 100 - SLACK):
+            pairs.sort(1)
             pairs = np.unique(pairs, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], names=["a", "b", "more"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return ordered.mapInArrow(scan, "a bigint, b bigint, more boolean").groupBy("a", "b").agg(F.max("more").alias("more"))
+    return ordered.mapInArrow(scan, "a bigint, b bigint").distinct()
 
 
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -151,19 +150,15 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     described = materialize(spark, add_columns(rows, "text", "n_shingles bigint, set_id binary, sketch binary", _describe, ["doc_id"]), "shingle-sets")
     worded = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(spark, worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "sketch")).alias("least")).select("set_id", F.col("least.doc_id").alias("rep"), F.col("least.sketch").alias("sketch")), "shingle-classes")
-    grouped, partners, tested, links = classes.withColumn("component", F.col("rep")), 1, None, None
-    while True:
-        proposed = materialize(spark, candidate_pairs(grouped, partners, percent), "candidate-pairs")
-        pairs = proposed if tested is None else materialize(spark, proposed.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
+    grouped, links = classes.withColumn("component", F.col("rep")), None
+    # Nearest partners join most of a group, which leaves few pairs for the full search.
+    for nearest in (True, False):
+        pairs = materialize(spark, candidate_pairs(grouped, nearest, percent), "candidate-pairs")
         texts = split_by_ids(rows, "doc_id", pairs.select(F.explode(F.array("a", "b"))))[0]
         found = materialize(spark, confirm_pairs(pairs, texts.select(F.col("doc_id").alias("rep"), "text"), percent), "near-pairs")
-        tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        if proposed.where("more").isEmpty():
-            break
         grouped = classes.join(groups, classes.rep == groups.node, "left").select("rep", "sketch", F.coalesce("component", "rep").alias("component"))
-        partners *= WIDEN
     # Copies join their class by its representative, so a group of copies is never expanded.
     same = described.where("n_shingles > 0").join(classes.select("set_id", "rep"), "set_id", "left")
     placed = same.join(groups, same.rep == groups.node, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).alias("component_id"))
