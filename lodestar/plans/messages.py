@@ -109,13 +109,17 @@ class Published:
     path: str
 
 
-def publish_holdout(spark: SparkSession, tables_dir: str, sink: str | None = None) -> Published:
-    """Encode each holdout row of the written survey split, label left out, and append it to a folder."""
+def publish_holdout(spark: SparkSession, tables_dir: str, sink: str | None = None, fmt: str = "text",
+                    topic: str | None = None) -> Published:
+    """Encode each holdout row of the written survey split, label left out, and append it to a folder.
+
+    With ``fmt="kafka"`` the messages go to ``topic`` at the brokers in ``sink``.
+    """
     prepared = write_survey_split(spark, tables_dir)
     holdout = prepared.rows.filter(F.col("split") == "holdout")
     messages = encode_records(holdout, [*SURVEY_FEATURES, "id"]).select("id", "value")
     target = sink or work_path(spark, "record-topic")
-    publish_records(messages, target, fmt="text")
+    publish_records(messages, target, fmt=fmt, topic=topic)
     return Published(messages=messages, path=target)
 
 
@@ -139,10 +143,13 @@ class StreamRun:
 
 def start_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str, fmt: str = "parquet",
                  available_now: bool = True, max_files_per_trigger: int | None = None,
-                 topic: str | None = None, starting_offsets: str = "earliest"):
+                 topic: str | None = None, starting_offsets: str = "earliest",
+                 prediction_brokers: str | None = None, prediction_topic: str | None = None):
     """Start the scoring stream and its quarantine stream; return both queries.
 
-    The model is loaded once, on the driver, when the query is built.
+    The model is loaded once, on the driver, when the query is built.  ``fmt="kafka"`` reads
+    ``topic`` from the brokers in ``source``.  Predictions go to a folder under ``out_dir``, or
+    to ``prediction_topic`` if it is given (by default at the brokers in ``source``).
     """
     model = load_model(model_path)
     messages = read_messages(spark, source, fmt=fmt, topic=topic, starting_offsets=starting_offsets,
@@ -151,18 +158,22 @@ def start_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str
     scored = score(model, decoded.valid).select(*MESSAGE_KEYS, "id", "prediction", "predicted_label")
     out = encode_predictions(scored, ("id", "prediction"))
     run = StreamRun(f"{out_dir}/predictions", f"{out_dir}/quarantine", f"{out_dir}/checkpoints")
-    q1 = write_distinct_messages(out, run.predictions_path, f"{run.checkpoint_path}/predictions", MESSAGE_KEYS,
-                                 "msg_offset", available_now=available_now)
+    sink, sink_fmt = (prediction_brokers or source, "kafka") if prediction_topic else (run.predictions_path, "json")
+    q1 = write_distinct_messages(out, sink, f"{run.checkpoint_path}/predictions", MESSAGE_KEYS, "msg_offset",
+                                 fmt=sink_fmt, available_now=available_now, topic=prediction_topic)
     q2 = write_messages(decoded.invalid, run.quarantine_path, f"{run.checkpoint_path}/quarantine",
                         available_now=available_now)
     return run, [q1, q2]
 
 
 def run_scorer(spark: SparkSession, source: str, model_path: str, out_dir: str, fmt: str = "parquet",
-               timeout_seconds: int = 600, max_files_per_trigger: int | None = None) -> StreamRun:
-    """Process everything available in the source, then stop; rerunning resumes from the checkpoint."""
+               timeout_seconds: int = 600, max_files_per_trigger: int | None = None, **topics: str) -> StreamRun:
+    """Process everything available in the source, then stop; rerunning resumes from the checkpoint.
+
+    ``topics`` are the topic options of :func:`start_scorer`.
+    """
     run, queries = start_scorer(spark, source, model_path, out_dir, fmt=fmt, available_now=True,
-                                max_files_per_trigger=max_files_per_trigger)
+                                max_files_per_trigger=max_files_per_trigger, **topics)
     for q in queries:
         if not q.awaitTermination(timeout_seconds):
             q.stop()

@@ -134,12 +134,14 @@ def write_messages(df: DataFrame, sink: str, checkpoint: str, fmt: str = "json",
 
 
 def write_distinct_messages(df: DataFrame, sink: str, checkpoint: str, keys: Sequence[str], position: str,
-                            fmt: str = "json", available_now: bool = True):
-    """Start a stream into a folder that takes every message once, however late or often it comes.
+                            fmt: str = "json", available_now: bool = True, topic: str | None = None):
+    """Start a stream into a folder or topic that takes every message once, however late or often it comes.
 
     Each micro-batch leaves out copies within itself and messages whose ``keys`` an earlier
     batch wrote, of which only the batch's own range of ``position`` is read.  A batch writes
-    under its number, so a retry after a failure replaces what the failed attempt left.
+    under its number, so a retry after a failure replaces what the failed attempt left.  With
+    ``fmt="kafka"`` the ``value`` goes to ``topic`` at the brokers in ``sink``; there a retried
+    batch may be published again.
     """
     seen = f"{checkpoint}/written-keys"
 
@@ -152,7 +154,10 @@ def write_distinct_messages(df: DataFrame, sink: str, checkpoint: str, keys: Seq
                 before = (batch.sparkSession.read.parquet(seen).where(F.col("batch") < number)
                           .where(F.col(position).between(first, last)).select(*keys))
                 new = fresh.join(before, list(keys), "left_anti")
-            new.select(df.columns).write.mode("overwrite").format(fmt).save(f"{sink}/batch={number}")
+            if fmt == "kafka":
+                publish_records(new, sink, fmt, topic)
+            else:
+                new.select(df.columns).write.mode("overwrite").format(fmt).save(f"{sink}/batch={number}")
             fresh.select(*keys).write.mode("overwrite").parquet(f"{seen}/batch={number}")
         finally:
             fresh.unpersist()

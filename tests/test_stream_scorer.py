@@ -1,11 +1,12 @@
 """Strict message decoding, and a scorer that loses no late message and writes none twice."""
 
 import datetime as dt
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.streaming.records import decode_records, read_messages, write_distinct_messages
+from lodestar.streaming.records import decode_records, publish_records, read_messages, write_distinct_messages
 
 
 @pytest.mark.parametrize(("text", "key"), [
@@ -48,3 +49,23 @@ def test_late_and_redelivered_messages_are_written_once(spark, tmp_path):
     consume()
     written = sorted(r.value for r in spark.read.schema(schema).json(sink).select(F.col("value")).collect())
     assert written == sorted([f"0-{o}" for o in range(6)] + [f"1-{o}" for o in range(4)])
+
+
+def test_topics_are_named_to_the_source_and_sink(spark):
+    # Stand-ins record the options, as no broker is needed to see them.
+    session, made = MagicMock(), spark.createDataFrame(
+        [(3, 7, dt.datetime(2024, 1, 1), bytearray(b"{}"))], "partition int, offset bigint, timestamp timestamp, value binary")
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader.options.return_value = reader
+    reader.load.return_value = made
+    row = read_messages(session, "broker:9092", "kafka", topic="records", starting_offsets="latest").first()
+    assert (row.topic_partition, row.msg_offset, row.value) == (3, 7, "{}")
+    assert {c.args for c in reader.option.call_args_list} == {
+        ("kafka.bootstrap.servers", "broker:9092"), ("subscribe", "records"), ("startingOffsets", "latest")}
+
+    messages = MagicMock()
+    writer = messages.select.return_value.write.format.return_value
+    writer.option.return_value = writer
+    publish_records(messages, "broker:9092", "kafka", "scores")
+    assert {c.args for c in writer.option.call_args_list} == {("kafka.bootstrap.servers", "broker:9092"), ("topic", "scores")}
+    writer.save.assert_called_once_with()
