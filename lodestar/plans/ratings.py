@@ -174,7 +174,8 @@ def fold_sets(spark: SparkSession, tables_dir: str, k: int = FOLDS) -> DataFrame
 def make_rating_folds(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the ten base/test sets of five file-order folds; return their rows as written."""
     target = path or work_path(spark, "rating-folds")
-    write_tsv_sets(fold_sets(spark, tables_dir), target, ["fold", "side"], ["user_id", "movie_id"], RATING_COLUMNS)
+    write_tsv_sets(rating_folds(spark, tables_dir), target, ["fold", "side"], ["user_id", "movie_id"], RATING_COLUMNS,
+                   place=lambda rows: fold_sides(rows, FOLDS))
     back = read_tsv_sets(spark, target, RATING_SCHEMA)
     return back.select(F.col("fold").cast("int").alias("fold"), "side", *RATING_COLUMNS)
 

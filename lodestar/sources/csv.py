@@ -7,7 +7,7 @@ refuses to write into an existing folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,14 +40,18 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: str | None
 
 
 def write_tsv_sets(df: DataFrame, path: str, set_cols: Sequence[str], sort_cols: Sequence[str],
-                   value_cols: Sequence[str], mode: str = "error") -> str:
+                   value_cols: Sequence[str], mode: str = "error",
+                  place: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Write one headerless TAB-separated folder per value of ``set_cols``.
 
-    Each set is written sorted by ``sort_cols``: a global range-partitioned
-    sort, so part files are sorted and in order, and no set is funneled into
-    a single task.
+    Each set is written sorted by ``sort_cols``: rows are range-partitioned by them
+    and sorted in each partition, so part files are sorted and in order, and no set is
+    funneled into a single task.  ``place`` adds ``set_cols`` to the partitioned rows; where a
+    row belongs to several sets, it is repeated there, after the shuffle.
     """
-    ordered = df.select(*set_cols, *value_cols).orderBy(*set_cols, *sort_cols)
+    ranges = df.repartitionByRange(*sort_cols)
+    placed = place(ranges) if place else ranges
+    ordered = placed.select(*set_cols, *value_cols).sortWithinPartitions(*set_cols, *sort_cols)
     (ordered.write.mode(mode).partitionBy(*set_cols).option("sep", "\t").option("header", "false")
      .csv(path))
     return path
