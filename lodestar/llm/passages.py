@@ -4,7 +4,9 @@ For a hash function, every run of at least ``LENGTH`` shingles has a least shing
 Cartesian tree over the hashes, all runs with the same least shingle lie below one node, so
 one interval, a compact window, stands for them; the nodes wide enough are the minima of
 the sliding windows of that length.  Documents whose windows share a least shingle meet at
-the first document that has it, and their passages are then compared shingle by shingle.
+the first document that has it.  That one may hold no more than a common line, so where there
+are further holders, documents also meet at the first that has the same 50 words in a row.
+Their passages are then compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -64,6 +66,34 @@ def _window_rows(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, "least bigint, doc_id bigint, start int, stop int")
 
 
+def _run_rows(texts: DataFrame) -> DataFrame:
+    """``run`` (hash), ``doc_id``, ``start`` and ``stop`` of every run of LENGTH shingles inside the ``spans`` of ``(doc_id, text, spans)``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, words in each_piece(batch.column(1), SPACED):
+                spans = batch.column(2).slice(row, end - row)
+                begin = np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy())
+                start, stop = (spans.flatten().field(i).to_numpy() for i in (0, 1))
+                steps = np.zeros(len(words.starts) + 1, np.int64)
+                np.add.at(steps, begin + start, 1)
+                np.add.at(steps, begin + stop - LENGTH + 1, -1)
+                first, runs = words.windows(LENGTH + SHINGLE - 1)
+                inside = np.cumsum(steps)[first] > 0
+                first, runs = first[inside], runs[inside]
+                text = np.searchsorted(words.bounds, first, side="right") - 1
+                at = first - words.bounds[text]
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(text + row)), pa.array(at, pa.int32()), pa.array(at + LENGTH, pa.int32())],
+                                                 names=["run", "doc_id", "start", "stop"])
+
+    return texts.mapInArrow(cut, "run bigint, doc_id bigint, start int, stop int")
+
+
+def _with_first(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` several documents hold, with ``source_id``, the first of them, and ``n``, the rows of the key."""
+    first = rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n")).where("source_id < last_id").drop("last_id")
+    return rows.join(first, key)
+
+
 def _repeated(shingles: np.ndarray, source: np.ndarray, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Word spans within the given shingle spans where runs of LENGTH shingles are similar to ``source``.
 
@@ -92,10 +122,13 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     spark = documents.sparkSession
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     windows = materialize(spark, _window_rows(rows), "compact-windows")
-    first = windows.groupBy("least").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id").select("least", "source_id")
+    shared = materialize(spark, _with_first(windows, "least").drop("least"), "shared-windows")
     # A document has no more windows than words, so its lists are bounded by its length.
-    pairs = materialize(spark, windows.join(first, "least").where("doc_id > source_id")
-                        .groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "passage-pairs")
+    spans = F.collect_set(F.struct("start", "stop")).alias("spans")
+    crowded = materialize(spark, shared.where("n > 2").groupBy("doc_id").agg(spans), "crowded-windows")
+    texts = split_by_ids(rows, "doc_id", crowded.select("doc_id"))[0].join(crowded, "doc_id").select("doc_id", "text", "spans")
+    runs = _with_first(materialize(spark, _run_rows(texts), "passage-runs"), "run").drop("run")
+    pairs = materialize(spark, shared.unionByName(runs).where("doc_id > source_id").groupBy("doc_id", "source_id").agg(spans), "passage-pairs")
     sources = split_by_ids(rows, "doc_id", pairs.select("source_id"))[0].select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
     both = pairs.join(sources, "source_id").join(split_by_ids(rows, "doc_id", pairs.select("doc_id"))[0], "doc_id").select("doc_id", "source_id", "spans", "text", "source_text")
 
