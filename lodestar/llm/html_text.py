@@ -3,8 +3,8 @@
 A page's text is cut into blocks, each with the path of elements from the root to it.  All
 blocks of a path share their text length and punctuation; paths rich in both hold the
 article.  Elements that say what they are (menus, forms, adverts, reader comments) are left
-out beforehand, and neighbours inside an article's own element, such as headings and short
-paragraphs, are kept with it.
+out beforehand, unless they wrap the article itself, and neighbours inside an article's own
+element, such as headings and short paragraphs, are kept with it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ _TOKEN = re.compile(
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OUT = set("nav footer aside form menu dialog button fieldset".split())
+#: These never wrap an article, however long they are; nor do reader comments, unless they hold the page's title.
+_NEVER_WRAP = _LEFT_OUT - {"form", "fieldset"}
+_COMMENTS = set("comment comments commentlist respond reply replies disqus".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: Words in a class, id or role that mark what is not the article.
@@ -48,10 +51,40 @@ class Block(NamedTuple):
     holders: tuple[int, ...]
 
 
+def _left_out(found: list[Block], marked: dict[int, bool], titled: set[int], articles: set[int]) -> set[int]:
+    """The marked elements without those that wrap the article: its own element or, on a page without one, most of the text.
+
+    ``marked`` says of each whether it can only wrap an article if it is also in ``titled``.
+    """
+    never = {n for n, strict in marked.items() if strict and n not in titled}
+    rest = [b for b in found if never.isdisjoint(b.holders)]
+    total, free, within, stated = 0, 0, Counter(), False
+    for block in rest:
+        size = len(block.text)
+        total += size
+        open_ = marked.keys().isdisjoint(block.holders)
+        free += size * open_
+        for n in articles.intersection(block.holders):
+            within[n] += size
+            stated |= open_
+    wraps: set[int] = set()
+    if within and within[longest := max(within, key=within.get)] > free:
+        wraps.update(*(b.holders[:b.holders.index(longest)] for b in rest if longest in b.holders))
+        stated = True
+    for n in [] if stated else sorted(marked.keys() - never, reverse=True):  # inner elements first
+        inner = sum(len(b.text) for b in rest if n in b.holders and all(m <= n or m not in marked or m in wraps for m in b.holders))
+        if 2 * inner > total:
+            wraps.add(n)
+    return marked.keys() - (wraps - never)
+
+
 def blocks(page: str) -> list[Block]:
     """The page's visible text blocks outside menus, footers, forms, adverts and the like, in order."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number, left out
+    stack: list[tuple[str, int]] = []  # tag, number
+    marked: dict[int, bool] = {}
+    titled: set[int] = set()
+    articles: set[int] = set()
     texts: list[str] = []
     number = 0
 
@@ -59,14 +92,13 @@ def blocks(page: str) -> list[Block]:
         if texts:
             text = " ".join(html.unescape("".join(texts)).split())
             texts.clear()
-            if text and not (stack and stack[-1][2]):
-                found.append(Block(text, "/".join(t for t, _, _ in stack), tuple(n for _, n, _ in stack)))
+            if text:
+                found.append(Block(text, "/".join(t for t, _ in stack), tuple(n for _, n in stack)))
 
     for token in _TOKEN.finditer(page):
         _, closing, tag, attributes, text = token.groups()
         if text is not None:
-            if not (stack and stack[-1][2]):
-                texts.append(text)
+            texts.append(text)
             continue
         if tag is None:
             continue
@@ -90,14 +122,19 @@ def blocks(page: str) -> list[Block]:
         closes = _CLOSES.get(tag, set())
         while stack and (stack[-1][0] == "p" or stack[-1][0] in closes):  # these elements end where the next begins
             stack.pop()
-        out = bool(stack and stack[-1][2])
-        if not out and tag not in ("html", "body"):
-            own = any(t in ("article", "main") for t, _, _ in stack)
-            out = tag in _LEFT_OUT or bool(named & _FURNITURE) or not own and tag != "article" and (tag == "header" or "header" in named)
         number += 1
-        stack.append((tag, number, out))
+        if tag not in ("html", "body"):
+            own = any(t in ("article", "main") for t, _ in stack)
+            if tag in _LEFT_OUT or named & _FURNITURE or not own and tag != "article" and (tag == "header" or "header" in named):
+                marked[number] = tag in _NEVER_WRAP or bool(named & _COMMENTS)
+            elif tag in ("article", "main"):
+                articles.add(number)
+        if tag in ("h1", "main"):
+            titled.update(n for t, n in stack if t not in _NEVER_WRAP)
+        stack.append((tag, number))
     end_block()
-    return found
+    out = _left_out(found, marked, titled, articles) if marked else set()
+    return [b for b in found if out.isdisjoint(b.holders)]
 
 
 def path_scores(found: list[Block]) -> dict[str, float]:
