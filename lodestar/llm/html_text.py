@@ -10,6 +10,7 @@ element, such as headings and short paragraphs, are kept with it.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -40,6 +41,7 @@ _FURNITURE = set(
     "breadcrumbs pagination pager footer contentinfo sidebar complementary aside widget comment comments commentlist respond reply replies disqus cookie "
     "cookies consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login search share "
     "sharing social related recommended toolbar masthead topbar skip".split())
+_PLAIN = set("html body h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre".split()) | {""}
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؛،]")
 
 
@@ -160,9 +162,29 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     scores = path_scores(found)
     best = max(scores.values())
     chosen = {path for path, score in scores.items() if score >= threshold * best}
-    # An element that directly holds chosen blocks is an article's own; body and html hold everything.
-    own = {b.holders[-2] for b in found if b.path in chosen and b.path.count("/") >= 3}
-    return "\n\n".join(b.text for b in found if b.path in chosen or own.intersection(b.holders))
+    own, plain = _own_elements([b for b in found if b.path in chosen])
+    return "\n\n".join(b.text for b in found if b.path in chosen or own.intersection(b.holders) or plain and _is_plain(b))
+
+
+def _is_plain(block: Block) -> bool:
+    """Whether only headings, paragraphs and lists lie between the page's body and the text."""
+    return _PLAIN.issuperset(block.path.split("/"))
+
+
+def _own_elements(chosen: list[Block]) -> tuple[set[int], bool]:
+    """Elements that are the article's own, and whether it lies in the body itself, which holds everything else too."""
+    own, loose = set(), []
+    for block in chosen:
+        tags = block.path.split("/")
+        stated = [n for t, n in zip(tags, block.holders, strict=False) if t in ("article", "main")]
+        if stated:
+            own.add(stated[-1])
+        else:
+            loose.append([n for t, n in zip(tags, block.holders, strict=False) if t not in ("html", "body")])
+    own.update(holders[-2] for holders in loose if len(holders) > 1)
+    if loose and (common := os.path.commonprefix(loose)):
+        own.add(common[-1])
+    return own, any(map(_is_plain, chosen))
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", keep: list[str] | None = None, threshold: float = THRESHOLD) -> DataFrame:
