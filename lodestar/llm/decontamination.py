@@ -63,17 +63,14 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
             .groupBy("size", "hash", "words").agg(F.collect_set("item").alias("items")))
 
 
-def _window_sets(windows: DataFrame, block: int) -> Iterator[WindowSet]:
-    """Collect the windows in sets of at most about ``block``, dealt by hash."""
-    windows = materialize(windows.sparkSession, windows, "benchmark-windows")
-    parts = -(-windows.count() // block)
-    for part in range(parts):
-        meaning, sizes = defaultdict(list), defaultdict(set)
-        mine = windows if parts == 1 else windows.where(F.pmod("hash", F.lit(parts)) == part)
-        for size, value, words, items in mine.collect():
-            meaning[size, value].append((bytes(words), items))
-            sizes[size].add(value)
-        yield WindowSet({s: np.sort(np.array(list(v), np.int64)) for s, v in sizes.items()}, dict(meaning))
+def _window_set(windows: DataFrame, part: int, parts: int) -> WindowSet:
+    """Collect one of ``parts`` sets of windows, dealt by hash."""
+    meaning, sizes = defaultdict(list), defaultdict(set)
+    mine = windows if parts == 1 else windows.where(F.pmod("hash", F.lit(parts)) == part)
+    for size, value, words, items in mine.collect():
+        meaning[size, value].append((bytes(words), items))
+        sizes[size].add(value)
+    return WindowSet({s: np.sort(np.array(list(v), np.int64)) for s, v in sizes.items()}, dict(meaning))
 
 
 def _find(column: pa.Array, wanted: WindowSet) -> list:
@@ -120,14 +117,15 @@ def mark_benchmark_words(documents: DataFrame, benchmark: DataFrame, text: str =
     Every row is judged on its own, repeated rows too.  A null or empty text has no
     words; an empty benchmark hits nothing.  Input columns of the added names are replaced.
     """
-    parts = list(_window_sets(benchmark_windows(benchmark, window=window), block)) or [WindowSet({}, {})]
-    if len(parts) == 1:
-        shared = documents.sparkSession.sparkContext.broadcast(parts[0])
+    windows = materialize(benchmark.sparkSession, benchmark_windows(benchmark, window=window), "benchmark-windows")
+    parts = max(1, -(-windows.count() // block))
+    if parts == 1:
+        shared = documents.sparkSession.sparkContext.broadcast(_window_set(windows, 0, 1))
         return add_columns(documents, text, MARKS, lambda column: _find(column, shared.value), keep)
     kept = [c for c in (documents.columns if keep is None else keep) if c not in ("n_words", "n_hit", "hit_items", "hit_spans")]
     out = documents.select(*dict.fromkeys([*kept, text])).withColumns({"__spans": F.expr("array()").cast("array<struct<start: bigint, stop: bigint>>"), "__items": F.expr("array()").cast("array<string>")})
-    for part in parts:
-        shared = documents.sparkSession.sparkContext.broadcast(part)
+    for part in range(parts):  # only one set at a time is in the driver's memory
+        shared = documents.sparkSession.sparkContext.broadcast(_window_set(windows, part, parts))
         out = add_columns(out, text, MARKS, lambda column, shared=shared: _find(column, shared.value))
         out = materialize(documents.sparkSession, out.withColumns({
             "__spans": F.concat("__spans", "hit_spans"), "__items": F.array_union("__items", "hit_items")}), "benchmark-hits")
