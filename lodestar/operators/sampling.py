@@ -127,3 +127,16 @@ def per_user_holdout(df: DataFrame, user: str, order_by: Sequence[str], start: i
     out = out.withColumn(side, F.when(F.col("_lodestar_copy") < F.col("_lodestar_kept"), F.lit("test"))
                          .otherwise(F.lit("base")))
     return out.select(*cols, side)
+
+
+def latest_holdout(df: DataFrame, user: str, time: str, key: str, latest: int = 10, side: str = "side") -> DataFrame:
+    """Mark each user's ``latest`` rows by ``time`` as 'test' and all earlier ones as 'train'.
+
+    A NULL time comes before every other; equal times go by ``key``, which identifies a row.
+    Only the candidates for the latest rows are shuffled by user, so that a very active user
+    doesn't send every row to one task; the mark returns to the rows by their key.
+    """
+    newest = Window.partitionBy(user).orderBy(F.desc_nulls_last(time), F.desc(key))
+    test = (df.select(user, time, key).withColumn("_lodestar_rn", F.row_number().over(newest))
+            .filter(F.col("_lodestar_rn") <= latest).select(key, F.lit("test").alias(side)))
+    return df.join(test, key, "left").withColumn(side, F.coalesce(F.col(side), F.lit("train")))

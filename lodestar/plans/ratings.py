@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import unit_hash_sql
 from lodestar.operators.ordering import add_row_id, prefix_max, union_all
-from lodestar.operators.sampling import fold_sides, kfold_split, per_user_holdout, random_split
+from lodestar.operators.sampling import fold_sides, kfold_split, latest_holdout, per_user_holdout, random_split
 from lodestar.session import read_table, work_path
 from lodestar.sources.csv import read_tsv_sets, write_tsv_sets
 from lodestar.sources.text import IngestResult, ingest_lines
@@ -28,6 +28,8 @@ TRAIN_SHARE = 0.8
 # Per-user holdouts: name, first and last position tested, and the cap on test rows.
 USER_HOLDOUTS = (("ua", 1, 10), ("ub", 11, 20))
 HOLDOUT_CAP = 100_000
+# Holdout by time: how many of each user's latest ratings are tested.
+LATEST_TESTED = 10
 
 _POS_SQL = ("SELECT *, row_number() OVER (ORDER BY seq, user_id, movie_id) - 1 AS pos, "
             "count(*) OVER () AS n FROM movie_ratings")
@@ -134,6 +136,18 @@ LATE_RATING_ROWS_SQL = (
     "SELECT seq, user_id, movie_id, unix_ts, latest_before, latest_before - unix_ts AS lag_seconds "
     "FROM p WHERE unix_ts < latest_before")
 
+RATING_TIME_HOLDOUT_SQL = (
+    "SELECT seq, user_id, movie_id, rating, unix_ts, CASE WHEN row_number() OVER (PARTITION BY user_id "
+    f"ORDER BY unix_ts DESC NULLS LAST, seq DESC) <= {LATEST_TESTED} THEN 'test' ELSE 'train' END AS side FROM ({_RATED_SQL})")
+
+MERGE_RATING_LINES_SQL = (
+    f"WITH c AS (SELECT user_id, movie_id, rating, unix_ts, 0 AS new, 0 AS line_no FROM ({LATEST_RATING_PER_PAIR_SQL}) "
+    f"UNION ALL SELECT user_id, movie_id, rating, unix_ts, 1, line_no FROM ({INGEST_RATING_LINES_SQL})), "
+    "w AS (SELECT *, min(new) OVER (PARTITION BY user_id, movie_id) AS only_new, row_number() OVER (PARTITION BY user_id, movie_id "
+    "ORDER BY unix_ts DESC NULLS LAST, new DESC, line_no DESC) AS k FROM c) "
+    "SELECT user_id, movie_id, rating, unix_ts, CASE WHEN only_new = 1 THEN 'added' WHEN new = 1 THEN 'updated' ELSE 'kept' END AS change "
+    "FROM w WHERE k = 1")
+
 
 def ratings_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_ratings").select(*RATING_COLUMNS)
@@ -196,6 +210,12 @@ def make_user_holdouts(spark: SparkSession, tables_dir: str, path: str | None =
     return read_tsv_sets(spark, target, RATING_SCHEMA).select("holdout", "side", *RATING_COLUMNS)
 
 
+def rating_time_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated rows, each user's ten latest by rating time on side 'test' and all earlier ones on 'train'."""
+    rated = rated_rows(ratings_raw(spark, tables_dir))
+    return latest_holdout(rated, "user_id", "unix_ts", "seq", LATEST_TESTED).select("seq", "user_id", "movie_id", "rating", "unix_ts", "side")
+
+
 def latest_rating_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (user, movie): the latest rating (NULL time oldest, ties by seq) and its count."""
     rated = ratings_raw(spark, tables_dir).filter(F.col("rating").isNotNull())
@@ -305,6 +325,37 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(out.rows_path)
 
 
+def merge_ratings(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Bring stored ratings up to date with new ones: (user_id, movie_id, rating, unix_ts, change).
+
+    ``stored`` has one row for each user and movie, ``lines`` any number, told apart by line_no.
+    The latest time wins, NULL being the oldest; at equal times a new line beats the stored
+    rating and a later line an earlier one.  ``change`` is 'added', 'updated' or 'kept'.  Merging
+    the same lines into the result again leaves every rating and time as it is.
+    """
+    pair = [F.col(c).cast("bigint").alias(c) for c in ("user_id", "movie_id")]
+    values = [F.col("rating").cast("int").alias("rating"), F.col("unix_ts").cast("bigint").alias("unix_ts")]
+    old = stored.select(*pair, *values, F.lit(False).alias("is_new"), F.lit(0).cast("bigint").alias("line_no"))
+    new = lines.select(*pair, *values, F.lit(True).alias("is_new"), F.col("line_no").cast("bigint").alias("line_no"))
+    # In a struct a NULL time is the smallest.
+    latest = F.max(F.struct("unix_ts", "is_new", "line_no", "rating"))
+    merged = old.unionByName(new).groupBy("user_id", "movie_id").agg(latest.alias("won"), F.min("is_new").alias("unknown"))
+    change = F.when(F.col("unknown"), "added").when(F.col("won.is_new"), "updated").otherwise("kept")
+    return merged.select("user_id", "movie_id", "won.rating", "won.unix_ts", change.alias("change"))
+
+
+def merge_rating_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest stored ratings brought up to date with the valid rating lines, as written.
+
+    Writes tables ``merged``, ``ratings`` (the typed lines), ``quarantine`` (invalid lines with
+    their number) and ``line_counts`` under ``out_dir``.
+    """
+    base = out_dir or work_path(spark, "merged-ratings")
+    lines = spark.read.parquet(ingest_rating_lines_to(spark, tables_dir, base).rows_path)
+    merge_ratings(latest_rating_per_pair(spark, tables_dir), lines).write.mode("error").parquet(f"{base}/merged")
+    return spark.read.parquet(f"{base}/merged")
+
+
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rated movie: rated rows, distinct raters, mean rating, first and last time, and its title.
 

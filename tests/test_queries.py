@@ -36,6 +36,9 @@ CASES = [
     (ratings.user_mean_fold_rmse, ratings.USER_MEAN_FOLD_RMSE_SQL),
     (ratings.genre_rating_stats, ratings.GENRE_RATING_STATS_SQL),
     (ratings.late_rating_rows, ratings.LATE_RATING_ROWS_SQL),
+    (ratings.rating_time_holdout, ratings.RATING_TIME_HOLDOUT_SQL),
+    (ratings.merge_rating_lines, ratings.MERGE_RATING_LINES_SQL),
+    (recommend.similar_movies, recommend.SIMILAR_MOVIES_SQL),
     (messages.late_topic_messages, messages.LATE_TOPIC_MESSAGES_SQL),
 ]
 
