@@ -114,6 +114,20 @@ def score(model: PipelineModel, df: DataFrame, positive: str = "1.0") -> DataFra
     return out
 
 
+def feature_shares(model: PipelineModel) -> list[float]:
+    """Each feature's share of the impurity that a fitted tree model's splits remove, in feature order.
+
+    Trees of an ensemble weigh the same.  The shares add up to 1, or are all 0 without a split.
+    """
+    found = model.stages[-1].featureImportances.toArray()
+    return (found / found.sum() if found.sum() > 0 else found).tolist()
+
+
+def roc_evaluator(**params) -> BinaryClassificationEvaluator:
+    """Exact area under the ROC curve of the class-1 probability."""
+    return BinaryClassificationEvaluator(**{"labelCol": "label", "rawPredictionCol": "probability", "metricName": "areaUnderROC", "numBins": 0, **params})
+
+
 def param_grid(estimator, grid: dict[str, list]) -> tuple[list[dict], list[dict]]:
     """All grid points in listed order (first key slowest) as ParamMaps and plain dicts."""
     points: list[dict] = [{}]
@@ -142,8 +156,7 @@ def grid_search(spark: SparkSession, df: DataFrame, label: str, features: Sequen
     """
     prepare = Pipeline(stages=_pipeline(features, label, estimator).getStages()[:-1]).fit(df)
     maps, points = param_grid(estimator, grid)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
+    evaluator = roc_evaluator()
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps, evaluator=evaluator,
                         foldCol=fold_col, numFolds=folds, parallelism=parallelism)
     fitted = cv.fit(prepare.transform(df))

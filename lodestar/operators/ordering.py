@@ -118,12 +118,16 @@ def explode_copies(df: DataFrame, count_col: str, index_col: str,
                    chunk: int = COPY_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times, numbering the copies from 0.
 
-    Copies are generated in chunks of at most ``chunk`` so no single array
-    grows with the size of a copy group.
+    Copies are generated in chunks of at most ``chunk``, so no single array
+    grows with the size of a copy group, and the chunks of larger groups are
+    dealt evenly, so that many tasks repeat one row.
     """
-    x = chunk_copies(df.withColumn("_lodestar_left", F.col(count_col)), "_lodestar_left", chunk)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = df.withColumn("_lodestar_left", F.col(count_col))
+    few = chunk_copies(counted.filter(F.col(count_col) <= chunk), "_lodestar_left", chunk)
+    many = chunk_copies(counted.filter(F.col(count_col) > chunk), "_lodestar_left", chunk).repartition(tasks)
     first = F.col("_lodestar_chunk") * F.lit(chunk)
-    x = x.withColumn(index_col, F.explode(F.sequence(first, first + F.col("_lodestar_left") - 1)))
+    x = few.unionByName(many).withColumn(index_col, F.explode(F.sequence(first, first + F.col("_lodestar_left") - 1)))
     return x.drop("_lodestar_chunk", "_lodestar_left")
 
 

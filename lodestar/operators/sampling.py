@@ -21,6 +21,7 @@ from lodestar.operators.ordering import (
     explode_copies,
     prefix_sum,
 )
+from lodestar.session import materialize
 
 
 def stratified_split(df: DataFrame, stratum: str, fractions: Mapping[float, float],
@@ -86,47 +87,54 @@ def fold_sides(df: DataFrame, k: int = 5, fold: str = "fold", side: str = "side"
     return x.drop("_lodestar_own")
 
 
-def per_user_holdout(df: DataFrame, user: str, order_by: Sequence[str], start: int = 1,
-                     stop: int = 10, max_test: int = 0, side: str = "side") -> DataFrame:
-    """Mark each user's rows ``start``..``stop`` (1-based, in ``order_by`` order) as test.
+def per_user_holdouts(df: DataFrame, user: str, order_by: Sequence[str], ranges: Mapping[str, tuple[int, int]],
+                      max_test: int = 0, holdout: str = "holdout", side: str = "side") -> DataFrame:
+    """Every input row once for each named holdout, on its 'test' or 'base' side.
 
-    Walking all rows in ``order_by`` order, a row is test only while fewer than
-    ``max_test`` rows are already test (``max_test <= 0``: no cap).  Everything
-    else is base; every input row is emitted once.  ``user`` and ``order_by``
-    must be non-null and identify a row up to exact copies.
+    ``ranges`` gives the first and last position of each user's rows (1-based, in ``order_by``
+    order) that a holdout tests.  Walking all rows in ``order_by`` order, a row is test only while
+    fewer than ``max_test`` rows of its holdout are already test (``max_test <= 0``: no cap).
+    ``user`` and ``order_by`` must be non-null and identify a row up to exact copies.
 
-    Only the first ``stop`` distinct rows of a user can reach those positions,
-    so the per-user window is a ``row_number() <= stop`` filter that Spark
-    evaluates as a group limit before the shuffle: a very active user never
-    sends all of their rows to one task.
+    All holdouts come from one numbering of each user's first rows, which Spark evaluates as a
+    group limit before the shuffle: a very active user never sends all of their rows to one
+    task.  Rows with very many copies are repeated by many tasks.
     """
-    cols = df.columns
-    order_by = list(order_by)
-    copies = collapse_copies(df, "_lodestar_copies")
-    tiebreak = [c for c in cols if c not in order_by and c != user]
-    w = Window.partitionBy(user).orderBy(*order_by, *tiebreak)
+    cols, order_by = df.columns, list(order_by)
+    names, stop = list(ranges), max(hi for _, hi in ranges.values())
+    copies = materialize(df.sparkSession, collapse_copies(df, "_lodestar_copies"), "distinct-rows")
+    w = Window.partitionBy(user).orderBy(*order_by, *[c for c in cols if c not in order_by and c != user])
     first = (copies.withColumn("_lodestar_rn", F.row_number().over(w))
              .filter(F.col("_lodestar_rn") <= stop).drop("_lodestar_rn"))
-    first = first.withColumn(
-        "_lodestar_hi", F.sum("_lodestar_copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    hi = F.sum("_lodestar_copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = first.withColumn("_lodestar_hi", hi)
     lo = F.col("_lodestar_hi") - F.col("_lodestar_copies") + 1
-    taken = F.greatest(F.lit(0), F.least(F.col("_lodestar_hi"), F.lit(stop)) - F.greatest(lo, F.lit(start)) + 1)
-    cand = first.withColumn("_lodestar_t", taken.cast("bigint")).filter(F.col("_lodestar_t") > 0)
+    taken = [F.greatest(F.lit(0), F.least(F.col("_lodestar_hi"), F.lit(end)) - F.greatest(lo, F.lit(start)) + 1).cast("bigint")
+             for start, end in ranges.values()]
+    entries = F.array(*[F.struct(F.lit(i).alias("_lodestar_set"), t.alias("_lodestar_t")) for i, t in enumerate(taken)])
+    cand = first.select(*cols, F.inline(entries)).filter(F.col("_lodestar_t") > 0)
+    kept = F.col("_lodestar_t")
     if max_test > 0:
-        walk = [*order_by, *([user] if user not in order_by else [])]
-        cand = prefix_sum(cand.drop("_lodestar_hi"), walk, "_lodestar_t", "_lodestar_before")
-        kept = F.greatest(F.lit(0), F.least(F.col("_lodestar_t"), F.lit(max_test) - F.col("_lodestar_before")))
-        cand = cand.withColumn("_lodestar_kept", kept)
-    else:
-        cand = cand.withColumn("_lodestar_kept", F.col("_lodestar_t"))
-    cand = cand.select(*[F.col(c).alias(f"_lodestar_k_{c}") for c in cols], "_lodestar_kept")
-    cond = [copies[c].eqNullSafe(cand[f"_lodestar_k_{c}"]) for c in cols]
-    joined = copies.join(cand, cond, "left").select(
-        *cols, "_lodestar_copies", F.coalesce(F.col("_lodestar_kept"), F.lit(0)).alias("_lodestar_kept"))
-    out = explode_copies(joined, "_lodestar_copies", "_lodestar_copy")
-    out = out.withColumn(side, F.when(F.col("_lodestar_copy") < F.col("_lodestar_kept"), F.lit("test"))
-                         .otherwise(F.lit("base")))
-    return out.select(*cols, side)
+        cand = prefix_sum(cand, ["_lodestar_set", *order_by], "_lodestar_t", "_lodestar_before")
+        # One row a holdout: where its own running count begins.
+        begins = cand.groupBy("_lodestar_set").agg(F.min("_lodestar_before").alias("_lodestar_begin"))
+        cand = cand.join(F.broadcast(begins), "_lodestar_set")
+        left = F.lit(max_test) - (F.col("_lodestar_before") - F.col("_lodestar_begin"))
+        kept = F.greatest(F.lit(0), F.least(kept, left))
+    per_set = [F.sum(F.when(F.col("_lodestar_set") == i, kept)).alias(f"_lodestar_kept_{i}") for i in range(len(names))]
+    marks = cand.groupBy(*[F.col(c).alias(f"_lodestar_k_{c}") for c in cols]).agg(*per_set)
+
+    joined = copies.join(marks, [copies[c].eqNullSafe(marks[f"_lodestar_k_{c}"]) for c in cols], "left")
+    rows = explode_copies(joined.drop(*[f"_lodestar_k_{c}" for c in cols]), "_lodestar_copies", "_lodestar_copy")
+    tested = lambda i: F.col("_lodestar_copy") < F.coalesce(F.col(f"_lodestar_kept_{i}"), F.lit(0))
+    sides = F.array(*[F.struct(F.lit(name).alias(holdout), F.when(tested(i), "test").otherwise("base").alias(side)) for i, name in enumerate(names)])
+    return rows.select(*cols, F.inline(sides))
+
+
+def per_user_holdout(df: DataFrame, user: str, order_by: Sequence[str], start: int = 1,
+                     stop: int = 10, max_test: int = 0, side: str = "side") -> DataFrame:
+    """Mark each user's rows ``start``..``stop`` as test and all else as base: one of :func:`per_user_holdouts`."""
+    return per_user_holdouts(df, user, order_by, {"only": (start, stop)}, max_test, "_lodestar_holdout", side).drop("_lodestar_holdout")
 
 
 def latest_holdout(df: DataFrame, user: str, time: str, key: str, latest: int = 10, side: str = "side") -> DataFrame:

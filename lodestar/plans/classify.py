@@ -10,6 +10,7 @@ a grid search read materialized rows instead of re-running the preparation.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -22,6 +23,7 @@ from lodestar.operators.classifiers import (
     TREE_GRID,
     GridSearchResult,
     decision_tree,
+    feature_shares,
     fit_boosted_trees,
     fit_decision_tree,
     fit_random_forest,
@@ -29,6 +31,7 @@ from lodestar.operators.classifiers import (
     load_model,
     staged_boosting_search,
     random_forest,
+    roc_evaluator,
     save_model,
     score,
 )
@@ -41,6 +44,8 @@ FIT_SPLIT_SEED = 1
 FOLD_SEED = 2
 FOLDS = 5
 GRID_PARALLELISM = 4
+# Seeds that the untuned forest is drawn with.
+FOREST_DRAWS = 5
 _GRID_NAMES = {"maxBins": "max_bins", "maxDepth": "max_depth", "impurity": "impurity", "maxIter": "max_iter"}
 
 
@@ -92,8 +97,19 @@ def _fit_tree(data: ClassifierData) -> PipelineModel:
 
 
 def _fit_forest(data: ClassifierData) -> PipelineModel:
-    return fit_random_forest(data.fit, LABEL, SURVEY_FEATURES, num_trees=2, max_depth=2, impurity="entropy",
-                             feature_subset="auto", seed=0)
+    """The best of ``FOREST_DRAWS`` seeded forests by AUC on the rows that they were fitted on.
+
+    Two trees of depth 2 see so few features that a single draw may miss every useful one.
+    They are too small to learn rows by heart, so the fitting rows can judge them, and the test
+    share stays unseen.
+    """
+    evaluator = roc_evaluator()
+    fit = data.fit.cache()
+    drawn = [fit_random_forest(fit, LABEL, SURVEY_FEATURES, num_trees=2, max_depth=2, impurity="entropy", feature_subset="auto", seed=seed)
+             for seed in range(FOREST_DRAWS)]
+    best = max(drawn, key=lambda model: evaluator.evaluate(model.transform(fit)))
+    fit.unpersist()
+    return best
 
 
 def _fit_boosted(data: ClassifierData) -> PipelineModel:
@@ -108,7 +124,7 @@ def train_tree_untuned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_forest_untuned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded two-tree forest (depth 2, entropy, sqrt features); per-class test report."""
+    """Two-tree forest (depth 2, entropy, sqrt features), the best of five seeds on the fitting share; per-class test report."""
     data = classifier_data(spark, tables_dir)
     return test_report(_fit_forest(data), data.test)
 
@@ -165,22 +181,52 @@ def boosted_grid_search_results(spark: SparkSession, tables_dir: str) -> DataFra
     return boosted_grid(spark, classifier_data(spark, tables_dir)).table
 
 
+def tuned(search: Callable[[SparkSession, ClassifierData], GridSearchResult], spark: SparkSession, tables_dir: str,
+          out_dir: str | None = None) -> tuple[GridSearchResult, ClassifierData]:
+    """Run a grid search on the fitting share and write its table of all points as ``grid`` under ``out_dir``."""
+    base = out_dir or work_path(spark, "tuned-classifier")
+    data = classifier_data(spark, tables_dir, base)
+    found = search(spark, data)
+    found.table.write.mode("error").parquet(f"{base}/grid")
+    return found, data
+
+
 def tune_tree_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best tree of the 40-point grid, refit on the fitting share; per-class test report."""
-    data = classifier_data(spark, tables_dir, out_dir)
-    return test_report(tree_grid(spark, data).model, data.test)
+    found, data = tuned(tree_grid, spark, tables_dir, out_dir)
+    return test_report(found.model, data.test)
 
 
 def tune_forest_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best two-tree forest of the 40-point grid; per-class test report."""
-    data = classifier_data(spark, tables_dir, out_dir)
-    return test_report(forest_grid(spark, data).model, data.test)
+    found, data = tuned(forest_grid, spark, tables_dir, out_dir)
+    return test_report(found.model, data.test)
 
 
 def tune_boosted_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best boosted model of the 18-point grid; per-class test report."""
-    data = classifier_data(spark, tables_dir, out_dir)
-    return test_report(boosted_grid(spark, data).model, data.test)
+    found, data = tuned(boosted_grid, spark, tables_dir, out_dir)
+    return test_report(found.model, data.test)
+
+
+def importance_table(spark: SparkSession, models: dict[str, PipelineModel], features: Sequence[str] = SURVEY_FEATURES) -> DataFrame:
+    """(model, feature, importance, rank) of fitted tree models, features in falling importance.
+
+    A feature's importance is its share of the impurity that the model's splits remove; ties rank
+    in the order of ``features``.
+    """
+    rows = []
+    for name, model in models.items():
+        shares = feature_shares(model)
+        order = sorted(range(len(features)), key=lambda i: (-shares[i], i))
+        rows += [(name, features[i], shares[i], rank) for rank, i in enumerate(order, 1)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every survey answer in the tuned forest and in the tuned boosted trees."""
+    data = classifier_data(spark, tables_dir)
+    return importance_table(spark, {"forest": forest_grid(spark, data).model, "boosted": boosted_grid(spark, data).model})
 
 
 def holdout_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.classifiers import load_model, score
 from lodestar.operators.metrics import class_report
-from lodestar.operators.ordering import prefix_max
+from lodestar.operators.ordering import prefix_max, prefix_sum
 from lodestar.plans.classify import train_and_save_boosted
 from lodestar.plans.survey import LABEL, SURVEY_FEATURES, parse_survey, survey_raw, write_survey_split
 from lodestar.session import read_table, table_path, work_path
@@ -254,3 +254,60 @@ def late_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = with_before.filter(F.col("published_at") < F.col("latest_before"))
     lag = (F.unix_timestamp("latest_before") - F.unix_timestamp("published_at")).cast("bigint")
     return late.select(*MESSAGE_KEYS, "published_at", "latest_before", lag.alias("lag_seconds"))
+
+
+SURVEY_MESSAGE_DRIFT_SQL = (
+    "WITH s AS (UNPIVOT (SELECT DISTINCT ON (row_no) " + ", ".join(f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
+    f"THEN CAST(trim({c}) AS DOUBLE) END AS {c}" for c in SURVEY_FEATURES) + f" FROM health_survey) ON {', '.join(SURVEY_FEATURES)} INTO NAME feature VALUE v), "
+    "t AS (SELECT DISTINCT topic_partition, msg_offset, strftime(timezone('UTC', published_at), '%Y-%m') AS month FROM health_messages), "
+    f"m AS (UNPIVOT (SELECT month, d.* EXCLUDE (topic_partition, msg_offset, id) FROM ({_DECODED_SQL}) d JOIN t USING (topic_partition, msg_offset)) "
+    f"ON {', '.join(SURVEY_FEATURES)} INTO NAME feature VALUE v), "
+    "g AS (SELECT month, feature, count(*) AS messages, avg(v) AS message_mean FROM m GROUP BY 1, 2), "
+    "p AS (SELECT feature, count(*) AS n, avg(v) AS survey_mean FROM s GROUP BY 1), "
+    "sc AS (SELECT feature, v, count(*) AS n FROM s GROUP BY 1, 2), mc AS (SELECT month, feature, v, count(*) AS n FROM m GROUP BY 1, 2, 3), "
+    "points AS (SELECT month, feature, v FROM mc UNION SELECT month, feature, v FROM g JOIN sc USING (feature)), "
+    "f AS (SELECT points.month, points.feature, points.v, (SELECT coalesce(sum(n), 0) FROM sc WHERE sc.feature = points.feature AND sc.v <= points.v) AS below, "
+    "(SELECT coalesce(sum(n), 0) FROM mc WHERE mc.month = points.month AND mc.feature = points.feature AND mc.v <= points.v) AS month_below FROM points) "
+    "SELECT g.month, g.feature, g.messages, p.survey_mean, g.message_mean, "
+    "(SELECT max(abs(f.below / p.n - f.month_below / g.messages)) FROM f WHERE f.month = g.month AND f.feature = g.feature) AS distance "
+    "FROM g LEFT JOIN p USING (feature)")
+
+
+def value_counts(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
+    """(keys, feature, value, n): how often each value occurs in each feature; NULLs are left out."""
+    long = df.unpivot(keys, features, "feature", "value").where("value IS NOT NULL")
+    return long.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distribution_distance(base: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """(key, feature, base_mean, mean, rows, distance) between a base's values and those of each group.
+
+    Both tables hold value counts.  ``distance`` is the greatest difference between the shares of
+    values up to any number.  Every count is weighed by the other side's total, so that a
+    group's weights add up to 0 and one running sum over all groups in order serves each of them,
+    in whole numbers and without a group ever meeting in one task.
+    """
+    exact = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(19,0)")
+    mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
+    totals = base.groupBy("feature").agg(F.sum("n").alias("base_rows"), mean.alias("base_mean"))
+    sizes = groups.groupBy(key, "feature").agg(F.sum("n").alias("rows"), mean.alias("mean")).join(totals, "feature", "left")
+    spread = sizes.select(key, "feature").join(base, "feature").select(key, "feature", "value", F.lit(0).cast("bigint").alias("own"), F.col("n").alias("of_base"))
+    own = groups.select(key, "feature", "value", F.col("n").alias("own"), F.lit(0).cast("bigint").alias("of_base"))
+    counts = own.unionByName(spread).groupBy(key, "feature", "value").agg(F.sum("own").alias("own"), F.sum("of_base").alias("of_base"))
+    apart = (exact(F.col("own")) * exact(F.col("base_rows")) - exact(F.col("of_base")) * exact(F.col("rows"))).cast("decimal(38,0)")
+    steps = counts.join(sizes, [key, "feature"]).select(key, "feature", "value", apart.alias("apart"))
+    running = prefix_sum(steps, [key, "feature", "value"], "apart", "before")
+    widest = running.groupBy(key, "feature").agg(F.max(F.abs(F.col("before") + F.col("apart"))).cast("double").alias("widest"))
+    both = F.col("rows").cast("double") * F.col("base_rows")
+    return sizes.join(widest, [key, "feature"]).select(key, "feature", "base_mean", "mean", "rows", F.try_divide("widest", both).alias("distance"))
+
+
+def survey_message_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and survey feature: how far the topic's valid answers have moved from the survey's."""
+    survey = parse_survey(survey_raw(spark, tables_dir)).dropDuplicates(["row_no"])
+    valid = decode_messages(messages_raw(spark, tables_dir)).valid.dropDuplicates(MESSAGE_KEYS)
+    # Whole days since 1970 give the UTC month in any session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("published_at") / 86400).cast("int"))
+    months = value_counts(valid.withColumn("month", F.date_format(day, "yyyy-MM")), SURVEY_FEATURES, ["month"])
+    found = distribution_distance(value_counts(survey, SURVEY_FEATURES, []), months, "month")
+    return found.select("month", "feature", F.col("rows").alias("messages"), F.col("base_mean").alias("survey_mean"), F.col("mean").alias("message_mean"), "distance")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import unit_hash_sql
-from lodestar.operators.ordering import add_row_id, prefix_max, union_all
-from lodestar.operators.sampling import fold_sides, kfold_split, latest_holdout, per_user_holdout, random_split
+from lodestar.operators.ordering import add_row_id, prefix_max
+from lodestar.operators.sampling import fold_sides, kfold_split, latest_holdout, per_user_holdouts, random_split
 from lodestar.session import read_table, work_path
 from lodestar.sources.csv import read_tsv_sets, write_tsv_sets
 from lodestar.sources.text import IngestResult, ingest_lines
@@ -196,10 +196,9 @@ def make_rating_folds(spark: SparkSession, tables_dir: str, path: str | None = N
 
 def user_holdout_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row once per per-user holdout ('ua', 'ub') with its side."""
-    raw = ratings_raw(spark, tables_dir)
-    parts = [per_user_holdout(raw, "user_id", FILE_ORDER, lo, hi, HOLDOUT_CAP).withColumn("holdout", F.lit(name))
-             for name, lo, hi in USER_HOLDOUTS]
-    return union_all(*parts).select("holdout", "side", *RATING_COLUMNS)
+    ranges = {name: (lo, hi) for name, lo, hi in USER_HOLDOUTS}
+    sets = per_user_holdouts(ratings_raw(spark, tables_dir), "user_id", FILE_ORDER, ranges, HOLDOUT_CAP)
+    return sets.select("holdout", "side", *RATING_COLUMNS)
 
 
 def make_user_holdouts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -148,7 +148,8 @@ def survey_csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None
     target = path or work_path(spark, "survey-csv")
     raw = survey_raw(spark, tables_dir).select("row_no", *SURVEY_COLUMNS)
     write_csv(raw, target, mode="error")
-    return read_csv(spark, target)
+    # Raw cells may hold line breaks.
+    return read_csv(spark, target, multi_line=True)
 
 
 def label_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error", hea
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None,
-             multi_line: bool = True) -> DataFrame:
-    """Read a CSV file or folder with a header; every column is a string unless a schema is given."""
+             multi_line: bool = False) -> DataFrame:
+    """Read a CSV file or folder with a header; every column is a string unless a schema is given.
+
+    Large files are read in parts.  ``multi_line`` allows line breaks inside cells, for which each
+    file must be read by one task.
+    """
     reader = (spark.read.option("header", "true").option("sep", sep).option("multiLine", str(multi_line).lower())
               .options(**_TEXT_OPTIONS)
               # The writer quotes an empty string ("") and leaves a NULL cell bare; reading

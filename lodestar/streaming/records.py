@@ -8,19 +8,17 @@ folder of files, or a table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.numeric import parse_number
 
 
-_AFTER = "after the lodestar value"
-
-
 def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
@@ -35,16 +33,19 @@ def decode_records(df: DataFrame, fields: Sequence[str], key: str = "id", value:
     names = [*fields, key]
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
     as_number = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-    # A member after the value is only reached if the value is one complete JSON object.
-    whole = F.concat(F.lit('{"value":'), F.col(value), F.lit(f',"{_AFTER}":1}}'))
+    # The value goes into an outer object, before a member named by the value's own digest.  The
+    # object has these two members only if the value is complete and nothing follows it: a text
+    # can't hold its own digest, so it can't close the outer object itself.
+    seal = F.md5(F.col(value))
+    whole = F.concat(F.lit('{"value":'), F.col(value), F.lit(',"'), seal, F.lit('":1}'))
+    complete = F.json_object_keys(whole) == F.array(F.lit("value"), seal)
 
     def parse(kind: T.StructType) -> Column:
-        around = T.StructType([T.StructField("value", kind), T.StructField(_AFTER, T.IntegerType())])
-        return F.from_json(whole, around, {"allowSingleQuotes": "false"})
+        return F.from_json(whole, T.StructType([T.StructField("value", kind)]), {"allowSingleQuotes": "false"})
 
-    x = df.withColumn("_lodestar_text", parse(as_text)).withColumn("_lodestar_num", parse(as_number))
+    x = df.withColumn("_lodestar_text", parse(as_text)).withColumn("_lodestar_num", parse(as_number)).withColumn("_lodestar_whole", complete)
     text, number = F.col("_lodestar_text.value"), F.col("_lodestar_num.value")
-    complete = F.col(f"_lodestar_text.{_AFTER}") == 1
+    complete = F.col("_lodestar_whole") & text.isNotNull()
     parsed = {n: F.when(complete, F.coalesce(parse_number(text[n]), _finite(number[n]))) for n in names}
     # Whole numbers beyond 2**53 don't survive a double.
     exact = F.when(parse_number(text[key]).isNotNull(), F.trim(text[key]).try_cast("decimal(38,9)"))
@@ -88,15 +89,21 @@ def score_stream(model, records: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return score(model, records).select(*keep, "prediction", "predicted_label", "probability_1")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file rather than a folder, as Spark's own file system sees it."""
+    try:
+        files = spark.read.text(path).inputFiles()
+    except AnalysisException:  # nothing there yet: a folder that is still to come
+        return False
+    return len(files) == 1 and unquote(urlparse(files[0]).path) == urlparse(path).path
+
+
 def _file_source(spark: SparkSession, path: str, fmt: str, schema, max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        # A file source watches a folder; narrow it to the one file.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path) or "."
-    return reader.load(path)
+    # A file source takes folders and patterns; this pattern matches the one file.
+    return reader.load(f"{path[:-1]}[{path[-1]}]" if _is_file(spark, path) else path)
 
 
 def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", schema=None,
@@ -133,32 +140,57 @@ def write_messages(df: DataFrame, sink: str, checkpoint: str, fmt: str = "json",
     return writer.format(fmt).options(**(options or {})).start(sink)
 
 
+def merge_runs(runs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Join runs ``first``..``last`` of whole numbers that touch or overlap within the same ``groups``."""
+    order = Window.partitionBy(*groups).orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = runs.withColumn("_lodestar_begins", F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("_lodestar_run", F.sum("_lodestar_begins").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*groups, "_lodestar_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_lodestar_run")
+
+
+def position_runs(df: DataFrame, groups: Sequence[str], position: str, block: int = 10_000) -> DataFrame:
+    """Runs of consecutive ``position`` values by ``groups``, as (groups, first, last).
+
+    Positions are joined to runs in blocks first, so that a busy group isn't sorted in one task.
+    """
+    own = F.col(position).cast("bigint")
+    single = df.select(*groups, own.alias("first"), own.alias("last"), F.floor(own / F.lit(block)).alias("_lodestar_block"))
+    return merge_runs(merge_runs(single, [*groups, "_lodestar_block"]).drop("_lodestar_block"), groups)
+
+
 def write_distinct_messages(df: DataFrame, sink: str, checkpoint: str, keys: Sequence[str], position: str,
                             fmt: str = "json", available_now: bool = True, topic: str | None = None):
     """Start a stream into a folder or topic that takes every message once, however late or often it comes.
 
-    Each micro-batch leaves out copies within itself and messages whose ``keys`` an earlier
-    batch wrote, of which only the batch's own range of ``position`` is read.  A batch writes
-    under its number, so a retry after a failure replaces what the failed attempt left.  With
+    ``keys`` identify a message; ``position``, one of them, counts up within the others.  What has
+    been written is kept as runs of positions: one row for each stretch without a gap, however
+    many messages or batches it spans.  Each micro-batch leaves out copies within itself and
+    messages inside the runs that the batch before left behind.  A batch writes under its
+    number, so a retry after a failure replaces what the failed attempt left.  With
     ``fmt="kafka"`` the ``value`` goes to ``topic`` at the brokers in ``sink``; there a retried
     batch may be published again.
     """
-    seen = f"{checkpoint}/written-keys"
+    seen, groups = f"{checkpoint}/written-runs", [k for k in keys if k != position]
 
     def write(batch: DataFrame, number: int) -> None:
         fresh = batch.dropDuplicates(list(keys)).persist()
         try:
-            first, last = fresh.agg(F.min(position), F.max(position)).first()
-            new = fresh
-            if number > 0 and first is not None:
-                before = (batch.sparkSession.read.parquet(seen).where(F.col("batch") < number)
-                          .where(F.col(position).between(first, last)).select(*keys))
-                new = fresh.join(before, list(keys), "left_anti")
+            new, runs = fresh, position_runs(fresh, groups, position)
+            if number > 0:
+                before = batch.sparkSession.read.parquet(f"{seen}/batch={number - 1}")
+                first, last = fresh.agg(F.min(position), F.max(position)).first()
+                old = before.where((F.col("last") >= first) & (F.col("first") <= last)).select(*[F.col(g).alias(f"_lodestar_{g}") for g in groups], "first", "last")
+                inside = F.col(position).between(F.col("first"), F.col("last"))
+                for g in groups:
+                    inside = inside & (F.col(g) == F.col(f"_lodestar_{g}"))
+                new = fresh.join(old, inside, "left_anti")
+                runs = merge_runs(before.unionByName(runs), groups)
             if fmt == "kafka":
                 publish_records(new, sink, fmt, topic)
             else:
                 new.select(df.columns).write.mode("overwrite").format(fmt).save(f"{sink}/batch={number}")
-            fresh.select(*keys).write.mode("overwrite").parquet(f"{seen}/batch={number}")
+            runs.coalesce(1).write.mode("overwrite").parquet(f"{seen}/batch={number}")
         finally:
             fresh.unpersist()
 

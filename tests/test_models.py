@@ -137,8 +137,33 @@ def test_untuned_forest_reports_every_test_class(spark, medium):
 def test_untuned_forest_auc(spark, medium):
     data = classify.classifier_data(spark, medium)
     forest = classify.test_quality(classify._fit_forest(data), data.test).collect()[0]
-    # Two shallow trees on a few random features each: better than chance, and little more.
-    assert forest.auc > 0.53
+    assert data.test.count() >= 1000 and forest.auc >= 0.6
+
+
+def test_tuned_classifier_saves_its_grid(spark, small, tmp_path):
+    from lodestar.operators.classifiers import decision_tree, grid_search
+
+    def search(spark, data):
+        return grid_search(spark, data.fit, classify.LABEL, classify.SURVEY_FEATURES, decision_tree(),
+                           {"maxDepth": [1, 4], "impurity": ["gini"]}, "fold", column_names={"maxDepth": "max_depth"})
+
+    found, data = classify.tuned(search, spark, small, str(tmp_path / "out"))
+    grid = spark.read.parquet(str(tmp_path / "out" / "grid")).orderBy("max_depth").collect()
+    assert [r.max_depth for r in grid] == [1, 4]
+    assert [r.max_depth for r in grid if r.is_best] == [found.best["maxDepth"]]
+    assert max(grid, key=lambda r: r.mean_auc).is_best and data.test.count() > 0
+
+
+def test_importance_shares_and_ranks(spark):
+    from lodestar.operators.classifiers import fit_boosted_trees, fit_decision_tree
+    df = spark.range(400).selectExpr("double(id % 2) AS y", "double(id % 2 + id % 3) AS a", "7D AS constant", "double(id % 5) AS noise")
+    features = ["noise", "constant", "a"]
+    models = {"boosted": fit_boosted_trees(df, "y", features, max_depth=2, max_iter=3),
+              "no split": fit_decision_tree(df.withColumn("y", F.lit(1.0)), "y", features)}
+    found = {(r.model, r.feature): (r.importance, r["rank"]) for r in classify.importance_table(spark, models, features).collect()}
+    assert sum(v for (m, _), (v, _) in found.items() if m == "boosted") == pytest.approx(1)
+    assert found["boosted", "a"][1] == 1 and found["boosted", "constant"][0] == 0
+    assert [found["no split", f] for f in features] == [(0.0, 1), (0.0, 2), (0.0, 3)]
 
 
 def test_boosted_report_rows_are_label_text(spark, small):

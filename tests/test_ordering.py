@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import ordering
 from lodestar.operators.ordering import add_row_id, explode_copies, prefix_max, prefix_sum
-from lodestar.operators.sampling import fold_sides, kfold_split, per_user_holdout
+from lodestar.operators.sampling import fold_sides, kfold_split, per_user_holdout, per_user_holdouts
 
 
 def _rows_with_copies():
@@ -147,3 +147,27 @@ def test_per_user_holdout_with_a_hot_user_and_hot_copies(spark):
         if r.side == "test":
             per_user[r.user] = per_user.get(r.user, 0) + 1
     assert all(n == 10 for n in per_user.values())
+
+
+def test_many_holdouts_from_one_numbering(spark):
+    rows = [(i, f"u{i % 7}") for i in range(200)] + [(3, "u3")] * 4
+    df = spark.createDataFrame(rows, "seq long, user string")
+    ranges = {"a": (1, 3), "b": (4, 9), "c": (2, 2)}
+    found = per_user_holdouts(df, "user", ["seq"], ranges, max_test=20).collect()
+    assert len(found) == 3 * len(rows)
+    for name, (lo, hi) in ranges.items():
+        numbers, left, expected = {}, 20, []
+        for seq, user in sorted(rows):
+            numbers[user] = numbers.get(user, 0) + 1
+            if lo <= numbers[user] <= hi and left:
+                expected.append((seq, user))
+                left -= 1
+        assert sorted((r.seq, r.user) for r in found if r.holdout == name and r.side == "test") == expected
+
+
+def test_one_row_with_very_many_copies_is_repeated_by_many_tasks(spark):
+    df = spark.range(200_000).select(F.lit(1).cast("long").alias("seq"), F.lit("a").alias("user"))
+    out = per_user_holdout(df, "user", ["seq"], 1, 10)
+    tasks = out.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200_000 and max(r["count"] for r in tasks) < 80_000
+    assert out.where("side = 'test'").count() == 10

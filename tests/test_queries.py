@@ -39,6 +39,7 @@ CASES = [
     (ratings.rating_time_holdout, ratings.RATING_TIME_HOLDOUT_SQL),
     (ratings.merge_rating_lines, ratings.MERGE_RATING_LINES_SQL),
     (recommend.similar_movies, recommend.SIMILAR_MOVIES_SQL),
+    (messages.survey_message_drift, messages.SURVEY_MESSAGE_DRIFT_SQL),
     (messages.late_topic_messages, messages.LATE_TOPIC_MESSAGES_SQL),
 ]
 

@@ -40,7 +40,7 @@ def test_csv_round_trip_keeps_cells(spark):
     df = spark.createDataFrame(rows, "k string, a string, b string")
     path = os.path.join(tempfile.mkdtemp(prefix="lodestar-test-"), "out")
     write_csv(df, path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: tuple(str(x) for x in r))
     with pytest.raises(Exception):
         write_csv(df, path)

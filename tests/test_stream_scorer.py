@@ -1,12 +1,20 @@
 """Strict message decoding, and a scorer that loses no late message and writes none twice."""
 
 import datetime as dt
+import random
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.streaming.records import decode_records, publish_records, read_messages, write_distinct_messages
+from lodestar.streaming.records import (
+    decode_records,
+    position_runs,
+    publish_records,
+    read_messages,
+    write_distinct_messages,
+    write_messages,
+)
 
 
 @pytest.mark.parametrize(("text", "key"), [
@@ -20,6 +28,9 @@ from lodestar.streaming.records import decode_records, publish_records, read_mes
     ('{"id":1.5,"a":1}', None),
     ('{"id":1,"a":1', None),
     ('[{"id":1,"a":1}]', None),
+    ('{"id":1,"a":1},"x":2', None),
+    ('{"id":1,"a":1},"value":{"id":2,"a":2}', None),
+    ('{"id":1,"a":1},"c4ca4238a0b923820dcc509a6f75849b":1},{', None),
     (None, None),
 ])
 def test_only_one_whole_object_is_valid(spark, text, key):
@@ -51,6 +62,39 @@ def test_late_and_redelivered_messages_are_written_once(spark, tmp_path):
     assert written == sorted([f"0-{o}" for o in range(6)] + [f"1-{o}" for o in range(4)])
 
 
+def test_written_messages_are_remembered_as_runs(spark, tmp_path):
+    # Made-up messages in 25 batches, out of order and partly delivered again.
+    schema = "topic_partition int, msg_offset bigint, value string"
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    rng, offsets = random.Random(1), [(p, o) for p in range(2) for o in range(600) if o != 77]
+    rng.shuffle(offsets)
+    batches = [offsets[i::24] + rng.sample(offsets, 20) for i in range(24)] + [rng.sample(offsets, 200)]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame([(p, o, f"{p}-{o}") for p, o in batch], schema).coalesce(1).write.parquet(f"{source}/{i:02}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{source}/*")
+    query = write_distinct_messages(stream, sink, checkpoint, ["topic_partition", "msg_offset"], "msg_offset")
+    assert query.awaitTermination(300) and query.exception() is None
+    written = [r.value for r in spark.read.schema(schema).json(sink).select("value").collect()]
+    assert sorted(written) == sorted(f"{p}-{o}" for p, o in offsets)
+    last = spark.read.parquet(f"{checkpoint}/written-runs/batch=24").select("topic_partition", "first", "last")
+    assert sorted(map(tuple, last.collect())) == [(0, 0, 76), (0, 78, 599), (1, 0, 76), (1, 78, 599)]
+
+
+def test_runs_join_across_blocks(spark):
+    df = spark.createDataFrame([(1, o) for o in [*range(25), 30, 31, 31, -1]] + [(2, 5)], "p int, o bigint")
+    assert sorted(map(tuple, position_runs(df, ["p"], "o", block=10).select("p", "first", "last").collect())) == [(1, -1, 24), (1, 30, 31), (2, 5, 5)]
+
+
+def test_one_file_can_be_a_source(spark, tmp_path):
+    folder = str(tmp_path / "some folder")
+    spark.range(5).selectExpr("string(id) AS value").coalesce(1).write.text(folder)
+    file = next(str(p) for p in (tmp_path / "some folder").glob("*.txt"))
+    for i, source in enumerate((file, f"file://{file}", folder)):
+        query = write_messages(read_messages(spark, source, "text"), str(tmp_path / f"out{i}"), str(tmp_path / f"state{i}"), "text")
+        assert query.awaitTermination(60) and query.exception() is None
+        assert spark.read.text(str(tmp_path / f"out{i}")).count() == 5
+
+
 def test_topics_are_named_to_the_source_and_sink(spark):
     # Stand-ins record the options, as no broker is needed to see them.
     session, made = MagicMock(), spark.createDataFrame(
