@@ -29,6 +29,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 CONTRACT_PAIRS = files("lodestar.llm").joinpath("byte_bpe.sql").read_text()
 #: Distinct words that one recursive query contracts.
 WORDS_A_QUERY = 50_000
+#: Texts are encoded in pieces of about this many bytes (a longer text is one piece).
+ENCODED_BYTES = 4 << 20
 #: Tokens that one aggregation decodes (a longer text is decoded alone).
 TOKENS_A_QUERY = 500_000
 
@@ -100,34 +102,28 @@ class ByteBpe:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and each text's offset; null counts as empty."""
-        hashes, texts, where, lengths = [], [], [], []
-        for _, _, data, offsets in pieces(column):
-            # A single space before anything but white space always begins a word.
-            space = np.zeros(len(data), bool)
-            after = data[1:]
-            space[:-1] = (data[:-1] == 32) & (after > 32) & (after != 0xC2) & (after != 0xE1) & (after != 0xE2) & (after != 0xE3)
-            starts, ends, seen, bounds = cut_at(data, offsets, space)
-            hashes.append(seen)
-            lengths.append(np.diff(bounds))
-            texts.append(data)
-            where.append((starts, ends))
-        if not hashes:
-            return np.zeros(0, np.int32), np.zeros(len(column) + 1, np.int64)
-        codes, first = distinct(np.concatenate(hashes))
-        begin = offsets_of(np.array([len(h) for h in hashes]))
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for _, _, data, offsets in pieces(column, ENCODED_BYTES):
+            found, ends = self._encode_piece(data, offsets)
+            ids.append(found)
+            lengths.append(np.diff(ends))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _encode_piece(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A single space before anything but white space always begins a word.
+        space = np.zeros(len(data), bool)
+        after = data[1:]
+        space[:-1] = (data[:-1] == 32) & (after > 32) & (after != 0xC2) & (after != 0xE1) & (after != 0xE2) & (after != 0xE3)
+        starts, ends, hashes, bounds = cut_at(data, offsets, space)
+        codes, first = distinct(hashes)
 
         def strings(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at, out = first[new], []
-            for piece, data in enumerate(texts):
-                own = at[(at >= begin[piece]) & (at < begin[piece + 1])] - begin[piece]
-                raw = data.tobytes()
-                starts, ends = where[piece]
-                out += [raw[s:e].decode() for s, e in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
-            return self._encode_segments(out)
-
-        ids, offsets = self.segments.encode(np.concatenate(hashes)[first], strings)
-        flat, ends = gather(ids, offsets, codes)
-        return flat, ends[offsets_of(np.concatenate(lengths))]
+            raw, at = data.tobytes(), first[new]
+            return self._encode_segments([raw[s:e].decode() for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+
+        ids, at = self.segments.encode(hashes[first], strings)
+        flat, stops = gather(ids, at, codes)
+        return flat, stops[bounds]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes of each list of ids."""

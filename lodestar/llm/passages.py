@@ -4,9 +4,9 @@ For a hash function, every run of at least ``LENGTH`` shingles has a least shing
 Cartesian tree over the hashes, all runs with the same least shingle lie below one node, so
 one interval, a compact window, stands for them; the nodes wide enough are the minima of
 the sliding windows of that length.  Documents whose windows share a least shingle meet at
-the first document that has it.  That one may hold no more than a common line, so where there
-are further holders, documents also meet at the first that has the same 50 words in a row.
-Their passages are then compared shingle by shingle.
+the first document that has it.  That one may hold no more than a common line, so where windows
+of all hash functions have further holders, documents also meet at the first that has the same 50
+words in a row.  Their passages are then compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def compact_windows(words: Words, length: int = LENGTH, hashes: int = HASHES) ->
         begin = np.flatnonzero(new)
         last = np.append(begin[1:], len(runs)) - 1
         text = texts[runs[begin]]
-        found.append((text, least[begin].view(np.int64), runs[begin] - bounds[text], runs[last] + length - bounds[text]))
+        # The last two bits tell the hash function.
+        key = least[begin] & ~np.uint64(3) | np.uint64(salt - 1)
+        found.append((text, key.view(np.int64), runs[begin] - bounds[text], runs[last] + length - bounds[text]))
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
@@ -67,18 +69,21 @@ def _window_rows(documents: DataFrame) -> DataFrame:
 
 
 def _run_rows(texts: DataFrame) -> DataFrame:
-    """``run`` (hash), ``doc_id``, ``start`` and ``stop`` of every run of LENGTH shingles inside the ``spans`` of ``(doc_id, text, spans)``."""
+    """``run`` (hash), ``doc_id``, ``start`` and ``stop`` of every run of LENGTH shingles that lies in ``spans`` of all hash functions.
+
+    ``texts`` has ``doc_id``, ``text`` and ``spans`` (start, stop, hash).
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, words in each_piece(batch.column(1), SPACED):
                 spans = batch.column(2).slice(row, end - row)
                 begin = np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy())
-                start, stop = (spans.flatten().field(i).to_numpy() for i in (0, 1))
-                steps = np.zeros(len(words.starts) + 1, np.int64)
-                np.add.at(steps, begin + start, 1)
-                np.add.at(steps, begin + stop - LENGTH + 1, -1)
+                start, stop, salt = (spans.flatten().field(i).to_numpy() for i in range(3))
+                steps = np.zeros((HASHES, len(words.starts) + 1), np.int32)
+                np.add.at(steps, (salt, begin + start), 1)
+                np.add.at(steps, (salt, begin + stop - LENGTH + 1), -1)
                 first, runs = words.windows(LENGTH + SHINGLE - 1)
-                inside = np.cumsum(steps)[first] > 0
+                inside = (np.cumsum(steps, 1) > 0).all(0)[first]
                 first, runs = first[inside], runs[inside]
                 text = np.searchsorted(words.bounds, first, side="right") - 1
                 at = first - words.bounds[text]
@@ -122,13 +127,13 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     spark = documents.sparkSession
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     windows = materialize(spark, _window_rows(rows), "compact-windows")
-    shared = materialize(spark, _with_first(windows, "least").drop("least"), "shared-windows")
+    shared = materialize(spark, _with_first(windows, "least").withColumn("hash", F.col("least").bitwiseAND(3).cast("int")).drop("least"), "shared-windows")
     # A document has no more windows than words, so its lists are bounded by its length.
     spans = F.collect_set(F.struct("start", "stop")).alias("spans")
-    crowded = materialize(spark, shared.where("n > 2").groupBy("doc_id").agg(spans), "crowded-windows")
+    crowded = materialize(spark, shared.where("n > 2").groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop", "hash")).alias("spans")), "crowded-windows")
     texts = split_by_ids(rows, "doc_id", crowded.select("doc_id"))[0].join(crowded, "doc_id").select("doc_id", "text", "spans")
     runs = _with_first(materialize(spark, _run_rows(texts), "passage-runs"), "run").drop("run")
-    pairs = materialize(spark, shared.unionByName(runs).where("doc_id > source_id").groupBy("doc_id", "source_id").agg(spans), "passage-pairs")
+    pairs = materialize(spark, shared.drop("hash").unionByName(runs).where("doc_id > source_id").groupBy("doc_id", "source_id").agg(spans), "passage-pairs")
     sources = split_by_ids(rows, "doc_id", pairs.select("source_id"))[0].select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
     both = pairs.join(sources, "source_id").join(split_by_ids(rows, "doc_id", pairs.select("doc_id"))[0], "doc_id").select("doc_id", "source_id", "spans", "text", "source_text")
 
