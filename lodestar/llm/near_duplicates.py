@@ -2,8 +2,11 @@
 
 Texts with the same set of word shingles form a class and go on as one row.  Each class has
 a signature of small hashes, and several trees each sort the classes by their own slice of it.
-Neighbours that share a prefix are compared by whole signatures; a crowded region is
-split by longer prefixes.  The best partners are then confirmed on full shingle sets.
+In a first search every class proposes its nearest neighbour and the most central ones of its
+region, the classes that share a prefix; crowded regions are split by longer prefixes.  That joins most
+groups.  The second search leaves nothing out: it keeps the short prefix and compares, by whole
+signatures, all classes of a region that are still apart, crowded regions in pairs of blocks.
+Proposed pairs are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from lodestar.session import materialize, read_table
 SHINGLE = 5
 PERCENT = 75
 TREES, DEPTH = 12, 8
-#: Prefix that makes two classes neighbours, and region size from which it grows.
+#: Prefix that makes two classes neighbours, and the region size from which the first search makes it longer and the second deals blocks.
 LEAST_DEPTH, CROWD = 3, 4096
+#: Central classes of a region that all others are compared with first.
+CENTRAL = 3
 #: How far an estimated similarity may lie below the true one (about three standard errors).
 SLACK = 0.14
 
@@ -63,58 +68,125 @@ def _describe(column: pa.Array) -> list:
     return [np.concatenate(sizes), sets, sketches]
 
 
-def _regions(keys: np.ndarray, start: int, stop: int, depth: int) -> Iterator[tuple[int, int]]:
+def _regions(keys: np.ndarray, start: int, stop: int, depth: int, crowd: int) -> Iterator[tuple[int, int]]:
     """Runs of sorted rows that share a prefix, as long as the region's crowd asks for."""
     edges = np.flatnonzero((keys[start + 1:stop, :depth] != keys[start:stop - 1, :depth]).any(1)) + start + 1
     for a, b in zip([start, *edges], [*edges, stop], strict=True):
-        if b - a > CROWD and depth < keys.shape[1]:
-            yield from _regions(keys, a, b, depth + 1)
+        if b - a > crowd and depth < keys.shape[1]:
+            yield from _regions(keys, a, b, depth + 1, crowd)
         elif b - a > 1:
             yield a, b
 
 
-def _propose(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, nearest: bool, least: float) -> Iterator[np.ndarray]:
-    """Pairs of ids: for every row the similar rows of other groups in its region, or only the nearest."""
-    for start, stop in _regions(keys, 0, len(keys), LEAST_DEPTH + 1):
-        if (groups[start:stop] == groups[start]).all():
-            continue
-        own = sketches[start:stop]
-        step = max(1, (1 << 24) // (len(own) * own.shape[1]))
-        for a in range(0, len(own), step):
-            same = (own[a:a + step, None] == own[None]).sum(2, dtype=np.uint8 if own.shape[1] < 256 else np.int32).astype(np.int16)
-            same[groups[start + a:start + a + len(same), None] == groups[None, start:stop]] = -1
-            alike = same >= least * own.shape[1]
-            if nearest:
-                alike &= np.arange(len(own)) == same.argmax(1)[:, None]
-            row, column = np.nonzero(alike)
-            yield np.stack([ids[start + a + row], ids[start + column]], 1)
+def _agreement(one: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """In how many hashes the signatures agree, some rows of ``one`` at a time."""
+    step = max(1, (1 << 24) // (len(other) * other.shape[1]))
+    for a in range(0, len(one), step):
+        yield a, (one[a:a + step, None] == other[None]).sum(2, dtype=np.uint8 if other.shape[1] < 256 else np.int32).astype(np.int16)
 
 
-def candidate_pairs(classes: DataFrame, nearest: bool, percent: int = PERCENT) -> DataFrame:
-    """Pairs ``a < b`` of classes (``rep``, ``component``, ``sketch``) that may be similar, from every tree's sorted order.
+def _nearest(ids: np.ndarray, sketches: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """Pairs of ids in one region: every row with its nearest and with the region's central rows, where similar."""
+    closeness = np.zeros(len(ids), np.int64)
+    for a, same in _agreement(sketches, sketches):
+        closeness += same.sum(0)
+        same[np.arange(len(same)), a + np.arange(len(same))] = -1
+        best = same.argmax(1)
+        row = np.flatnonzero(same.max(1) >= least)
+        yield np.stack([ids[a + row], ids[best[row]]], 1)
+    central = np.argsort(-closeness, kind="stable")[:CENTRAL]
+    for a, same in _agreement(sketches, sketches[central]):
+        row, column = np.nonzero(same >= least)
+        yield np.stack([ids[a + row], ids[central[column]]], 1)
 
-    With ``nearest``, each class proposes one partner a tree; otherwise all outside its component.
-    """
+
+def _pair_batch(parts: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *parts])
+    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], 1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _placed(classes: DataFrame, depth: int) -> DataFrame:
+    """Every class once in each tree, with the first ``depth`` hashes that the tree sorts by."""
+    trees = [F.struct(F.lit(t).alias("tree"), F.substring("sketch", t * DEPTH + 1, depth).alias("key")) for t in range(TREES)]
+    return classes.select("rep", "component", "sketch", F.explode(F.array(*trees)).alias("at")).select("at.tree", "at.key", "rep", "component", "sketch")
+
+
+def nearest_pairs(classes: DataFrame, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
+    """Likely pairs ``a < b`` of classes (``rep``, ``component``, ``sketch``) from every tree's sorted order."""
     ship_package(classes.sparkSession)
-    trees = [F.struct(F.lit(t).alias("tree"), F.substring("sketch", t * DEPTH + 1, DEPTH).alias("key")) for t in range(TREES)]
-    ordered = (classes.select("rep", "component", "sketch", F.explode(F.array(*trees)).alias("at"))
-               .select("at.tree", "at.key", "rep", "component", "sketch").repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "rep"))
+    ordered = _placed(classes, DEPTH).select("tree", "key", "rep", "sketch").repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "rep")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches))
         if len(rows) < 2:
             return
-        tree, ids, groups = (rows.column(i).to_numpy() for i in (0, 2, 3))
+        tree, ids = (rows.column(i).to_numpy() for i in (0, 2))
         keys = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, DEPTH)
-        sketches = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
-        for pairs in _propose(np.hstack([tree[:, None].astype(np.uint8), keys]), ids, groups, sketches, nearest, percent / 100 - SLACK):
-            pairs.sort(1)
-            pairs = np.unique(pairs, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        keys = np.hstack([tree[:, None].astype(np.uint8), keys])
+        sketches = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+        for a, b in _regions(keys, 0, len(keys), LEAST_DEPTH + 1, crowd):
+            yield _pair_batch(list(_nearest(ids[a:b], sketches[a:b], (percent / 100 - SLACK) * sketches.shape[1])))
 
     return ordered.mapInArrow(scan, "a bigint, b bigint").distinct()
 
 
+def parted_pairs(classes: DataFrame, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
+    """All pairs ``a < b`` of classes that may be similar, share a region in some tree and are in different components.
+
+    In a region most classes are of one component by now.  Only the others are compared with the
+    whole region; both sides are dealt in blocks of about ``crowd`` rows, and every pair of
+    blocks is a group of its own, so that no task holds or compares a crowded region alone.
+    """
+    ship_package(classes.sparkSession)
+    placed, region = _placed(classes, LEAST_DEPTH), ["tree", "key"]
+    counts = placed.groupBy(*region, "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (counts.groupBy(*region).agg(F.sum("n").alias("rows"), F.max(F.struct("n", "component")).alias("main"))
+             .select(*region, "rows", F.col("main.component").alias("main"), (F.col("rows") - F.col("main.n")).alias("others")).where("others > 0"))
+    deal = lambda n: F.ceil(F.col(n) / F.lit(crowd)).cast("int")
+    rows = placed.join(sizes, region).select(*region, "rep", "component", "sketch", (F.col("component") != F.col("main")).alias("apart"), deal("others").alias("i_all"), deal("rows").alias("j_all"))
+    block = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    ours = rows.where("apart").select(*region, block("i_all").alias("i"), every("j_all").alias("j"), F.lit(0).alias("side"), "rep", "component", "sketch")
+    all_rows = rows.select(*region, every("i_all").alias("i"), block("j_all").alias("j"), F.lit(1).alias("side"), "rep", "component", "sketch")
+    group = [*region, "i", "j"]
+    dealt = ours.unionByName(all_rows).select(F.xxhash64(*group).alias("group"), "side", "rep", "component", "sketch").repartition("group").sortWithinPartitions("group", "side")
+
+    def compare(rows: pa.Table) -> list[np.ndarray]:
+        group, side, ids, component = (rows.column(i).to_numpy() for i in range(4))
+        sketches = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+        edges = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1))
+        out = []
+        for a, b in zip(edges, edges[1:], strict=False):
+            middle = a + int(np.searchsorted(side[a:b], 1))
+            if a == middle or middle == b:
+                continue
+            for start, same in _agreement(sketches[a:middle], sketches[middle:b]):
+                own = component[a + start:a + start + len(same), None]
+                row, column = np.nonzero((same >= (percent / 100 - SLACK) * sketches.shape[1]) & (own != component[None, middle:b]))
+                out.append(np.stack([ids[a + start + row], ids[middle + column]], 1))
+        return out
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Whole groups are compared as soon as the next one begins.
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            group = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(group == group[-1], True))
+            if cut or (held and held[-1].column(0)[-1].as_py() != group[-1]):
+                done = pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held = []
+                if len(done):
+                    yield _pair_batch(compare(done))
+            held.append(batch.slice(cut))
+        if held:
+            yield _pair_batch(compare(pa.Table.from_batches(held)))
+
+    return dealt.mapInArrow(scan, "a bigint, b bigint").distinct()
+
+
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; ``texts`` has ``rep`` and ``text``."""
     ship_package(pairs.sparkSession)
@@ -139,7 +211,7 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) ->
     return joined.mapInArrow(compare, "a bigint, b bigint")
 
 
-def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept``.
 
     Rows that share an id also share a group.  A text without words, or null, is linked with
@@ -151,9 +223,9 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     worded = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(spark, worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "sketch")).alias("least")).select("set_id", F.col("least.doc_id").alias("rep"), F.col("least.sketch").alias("sketch")), "shingle-classes")
     grouped, links = classes.withColumn("component", F.col("rep")), None
-    # Nearest partners join most of a group, which leaves few pairs for the full search.
-    for nearest in (True, False):
-        pairs = materialize(spark, candidate_pairs(grouped, nearest, percent), "candidate-pairs")
+    # Nearest and central partners join most of a group, which leaves few pairs for the full search.
+    for search in (nearest_pairs, parted_pairs):
+        pairs = materialize(spark, search(grouped, percent, crowd), "candidate-pairs")
         texts = split_by_ids(rows, "doc_id", pairs.select(F.explode(F.array("a", "b"))))[0]
         found = materialize(spark, confirm_pairs(pairs, texts.select(F.col("doc_id").alias("rep"), "text"), percent), "near-pairs")
         links = found if links is None else links.union(found)
