@@ -6,7 +6,7 @@ In a first search every class proposes its nearest neighbour and the most centra
 region, the classes that share a prefix; crowded regions are split by longer prefixes.  That joins most
 groups.  The second search leaves nothing out: it keeps the short prefix and compares, by whole
 signatures, all classes of a region that are still apart, crowded regions in pairs of blocks.
-Proposed pairs are confirmed on full shingle sets.
+Both confirm their links on full shingle sets.
 """
 
 from __future__ import annotations
@@ -131,12 +131,42 @@ def nearest_pairs(classes: DataFrame, percent: int = PERCENT, crowd: int = CROWD
     return ordered.mapInArrow(scan, "a bigint, b bigint").distinct()
 
 
-def parted_pairs(classes: DataFrame, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
-    """All pairs ``a < b`` of classes that may be similar, share a region in some tree and are in different components.
-
-    In a region most classes are of one component by now.  Only the others are compared with the
-    whole region; both sides are dealt in blocks of about ``crowd`` rows, and every pair of
-    blocks is a group of its own, so that no task holds or compares a crowded region alone.
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows as tables that hold all rows of their groups (first column), each as soon as the next group begins."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        group = batch.column(0).to_numpy()
+        cut = int(np.argmax(group == group[-1]))
+        if cut or (held and held[-1].column(0)[-1].as_py() != group[-1]):
+            done = pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+            if len(done):
+                yield done
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _sides(rows: pa.Table) -> Iterator[tuple[int, int, int]]:
+    """For each group: its first row, the first row of its second side, and its end."""
+    group, side = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+    edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
+    for a, b in zip(edges, edges[1:], strict=False):
+        middle = int(a + np.searchsorted(side[a:b], 1))
+        if a < middle < b:
+            yield int(a), middle, int(b)
+
+
+def parted_groups(classes: DataFrame, percent: int = PERCENT, crowd: int = CROWD) -> DataFrame:
+    """Groups (group, side, rep, component) of classes to compare, one side with the other.
+
+    Every two classes that may be similar, share a region in some tree and are in different
+    components meet in a group.  In a region most classes are of one component by now.  Only the
+    others are compared with the whole region; both sides are dealt in blocks of about
+    ``crowd`` rows, and every pair of blocks is a group of its own, so that no task holds or
+    compares a crowded region alone.  Classes whose signature resembles none of the other side are left out.
     """
     ship_package(classes.sparkSession)
     placed, region = _placed(classes, LEAST_DEPTH), ["tree", "key"]
@@ -149,42 +179,64 @@ def parted_pairs(classes: DataFrame, percent: int = PERCENT, crowd: int = CROWD)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     ours = rows.where("apart").select(*region, block("i_all").alias("i"), every("j_all").alias("j"), F.lit(0).alias("side"), "rep", "component", "sketch")
     all_rows = rows.select(*region, every("i_all").alias("i"), block("j_all").alias("j"), F.lit(1).alias("side"), "rep", "component", "sketch")
-    group = [*region, "i", "j"]
-    dealt = ours.unionByName(all_rows).select(F.xxhash64(*group).alias("group"), "side", "rep", "component", "sketch").repartition("group").sortWithinPartitions("group", "side")
-
-    def compare(rows: pa.Table) -> list[np.ndarray]:
-        group, side, ids, component = (rows.column(i).to_numpy() for i in range(4))
-        sketches = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
-        edges = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1))
-        out = []
-        for a, b in zip(edges, edges[1:], strict=False):
-            middle = a + int(np.searchsorted(side[a:b], 1))
-            if a == middle or middle == b:
-                continue
-            for start, same in _agreement(sketches[a:middle], sketches[middle:b]):
-                own = component[a + start:a + start + len(same), None]
-                row, column = np.nonzero((same >= (percent / 100 - SLACK) * sketches.shape[1]) & (own != component[None, middle:b]))
-                out.append(np.stack([ids[a + start + row], ids[middle + column]], 1))
-        return out
+    dealt = (ours.unionByName(all_rows).select(F.xxhash64(*region, "i", "j").alias("group"), "side", "rep", "component", "sketch")
+             .repartition("group").sortWithinPartitions("group", "side"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Whole groups are compared as soon as the next one begins.
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
+        for table in _whole_groups(batches):
+            component = table.column(3).to_numpy()
+            sketches = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+            alike = np.zeros(len(table), bool)
+            for a, middle, b in _sides(table):
+                for start, same in _agreement(sketches[a:middle], sketches[middle:b]):
+                    own = slice(a + start, a + start + len(same))
+                    near = (same >= (percent / 100 - SLACK) * sketches.shape[1]) & (component[own, None] != component[None, middle:b])
+                    alike[own] |= near.any(1)
+                    alike[middle:b] |= near.any(0)
+            yield from table.select(range(4)).filter(pa.array(alike)).to_batches()
+
+    return dealt.mapInArrow(scan, "group bigint, side int, rep bigint, component bigint")
+
+
+def _spanning(table: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between classes whose full shingle sets are similar enough; none between components that other links join already."""
+    ids, component = table.column(2).to_numpy(), table.column(3).to_numpy()
+    parts, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, _, words in each_piece(table.column(4), SPACED):
+        shingles, bounds = shingle_sets(words)
+        parts.append(shingles)
+        sizes.append(np.diff(bounds))
+    shingles, sizes = np.concatenate(parts), np.concatenate(sizes)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    for a, middle, b in _sides(table):
+        _, label = np.unique(component[a:b], return_inverse=True)
+        others = shingles[ends[middle]:ends[b]]
+        for row in range(a, middle):
+            apart = label[middle - a:] != label[row - a]
+            if not len(own) or not apart.any():
                 continue
-            group = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(group == group[-1], True))
-            if cut or (held and held[-1].column(0)[-1].as_py() != group[-1]):
-                done = pa.Table.from_batches([*held, batch.slice(0, cut)])
-                held = []
-                if len(done):
-                    yield _pair_batch(compare(done))
-            held.append(batch.slice(cut))
-        if held:
-            yield _pair_batch(compare(pa.Table.from_batches(held)))
+            own = shingles[ends[row]:ends[row + 1]]
+            at = np.searchsorted(own, others)
+            total = np.concatenate([[0], np.cumsum(own[np.minimum(at, len(own) - 1)] == others)])
+            shared = np.diff(total[ends[middle:b + 1] - ends[middle]])
+            for other in np.flatnonzero(apart & (100 * shared >= percent * (len(own) + sizes[middle:b] - shared))) + middle:
+                if label[other - a] != label[row - a]:
+                    yield int(ids[row]), int(ids[other])
+                    label[label == label[other - a]] = label[row - a]
 
-    return dealt.mapInArrow(scan, "a bigint, b bigint").distinct()
+
+def parted_links(groups: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar classes of each group; ``texts`` has ``rep`` and ``text``.
+
+    A group's texts meet in one task, each once, so the work grows with texts and not with pairs.
+    """
+    met = groups.join(texts, "rep").select("group", "side", "rep", "component", "text").repartition("group").sortWithinPartitions("group", "side", "rep")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            yield _pair_batch([np.array(list(_spanning(table, percent)), np.int64).reshape(-1, 2)])
+
+    return met.mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -222,15 +274,20 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     described = materialize(spark, add_columns(rows, "text", "n_shingles bigint, set_id binary, sketch binary", _describe, ["doc_id"]), "shingle-sets")
     worded = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = materialize(spark, worded.groupBy("set_id").agg(F.min(F.struct("doc_id", "sketch")).alias("least")).select("set_id", F.col("least.doc_id").alias("rep"), F.col("least.sketch").alias("sketch")), "shingle-classes")
-    grouped, links = classes.withColumn("component", F.col("rep")), None
-    # Nearest and central partners join most of a group, which leaves few pairs for the full search.
-    for search in (nearest_pairs, parted_pairs):
-        pairs = materialize(spark, search(grouped, percent, crowd), "candidate-pairs")
-        texts = split_by_ids(rows, "doc_id", pairs.select(F.explode(F.array("a", "b"))))[0]
-        found = materialize(spark, confirm_pairs(pairs, texts.select(F.col("doc_id").alias("rep"), "text"), percent), "near-pairs")
-        links = found if links is None else links.union(found)
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return split_by_ids(rows, "doc_id", ids)[0].select(F.col("doc_id").alias("rep"), "text")
+
+    def components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         groups = connected_components(links)
-        grouped = classes.join(groups, classes.rep == groups.node, "left").select("rep", "sketch", F.coalesce("component", "rep").alias("component"))
+        placed = classes.join(groups, classes.rep == groups.node, "left").select("rep", "sketch", F.coalesce("component", "rep").alias("component"))
+        return groups, placed
+
+    # Nearest and central partners join most of a group, which leaves little to the full search.
+    pairs = materialize(spark, nearest_pairs(classes.withColumn("component", F.col("rep")), percent, crowd), "candidate-pairs")
+    links = materialize(spark, confirm_pairs(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")))), percent), "near-pairs")
+    parted = materialize(spark, parted_groups(components(links)[1], percent, crowd), "parted-groups")
+    links = links.union(materialize(spark, parted_links(parted, texts_of(parted.select("rep")), percent), "parted-links"))
+    groups = components(links)[0]
     # Copies join their class by its representative, so a group of copies is never expanded.
     same = described.where("n_shingles > 0").join(classes.select("set_id", "rep"), "set_id", "left")
     placed = same.join(groups, same.rep == groups.node, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).alias("component_id"))
