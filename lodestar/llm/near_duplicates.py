@@ -213,9 +213,10 @@ def _spanning(table: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
         others = shingles[ends[middle]:ends[b]]
         for row in range(a, middle):
             apart = label[middle - a:] != label[row - a]
+            own = shingles[ends[row]:ends[row + 1]]
+            # A row that shares its id with a class may have no words.
             if not len(own) or not apart.any():
                 continue
-            own = shingles[ends[row]:ends[row + 1]]
             at = np.searchsorted(own, others)
             total = np.concatenate([[0], np.cumsum(own[np.minimum(at, len(own) - 1)] == others)])
             shared = np.diff(total[ends[middle:b + 1] - ends[middle]])
