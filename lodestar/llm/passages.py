@@ -4,9 +4,9 @@ For a hash function, every run of at least ``LENGTH`` shingles has a least shing
 Cartesian tree over the hashes, all runs with the same least shingle lie below one node, so
 one interval, a compact window, stands for them; the nodes wide enough are the minima of
 the sliding windows of that length.  Documents whose windows share a least shingle meet at
-the first document that has it.  That one may hold no more than a common line, so where windows
-of all hash functions have further holders, documents also meet at the first that has the same 50
-words in a row.  Their passages are then compared shingle by shingle.
+the first document that has it, and their passages are compared shingle by shingle.  That one may
+hold no more than a common line, so where a window has further holders and lies in no passage
+found so far, documents also meet at the first that has the same 25 words in a row.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from lodestar.session import materialize, read_table
 SHINGLE = 5
 #: Shortest passage, in shingles: 50 words.
 LENGTH = 46
+#: Equal runs by which documents meet again, in shingles: 25 words, which a passage of 50 keeps when one word changes.
+RUN = 21
 HASHES = 3
 SIMILARITY = 0.75
 
@@ -50,9 +52,7 @@ def compact_windows(words: Words, length: int = LENGTH, hashes: int = HASHES) ->
         begin = np.flatnonzero(new)
         last = np.append(begin[1:], len(runs)) - 1
         text = texts[runs[begin]]
-        # The last two bits tell the hash function.
-        key = least[begin] & ~np.uint64(3) | np.uint64(salt - 1)
-        found.append((text, key.view(np.int64), runs[begin] - bounds[text], runs[last] + length - bounds[text]))
+        found.append((text, least[begin].view(np.int64), runs[begin] - bounds[text], runs[last] + length - bounds[text]))
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
@@ -62,45 +62,46 @@ def _window_rows(documents: DataFrame) -> DataFrame:
             for row, _, words in each_piece(batch.column(1), SPACED):
                 text, least, start, stop = compact_windows(words)
                 yield pa.RecordBatch.from_arrays([pa.array(least), batch.column(0).take(pa.array(text + row)), pa.array(start, pa.int32()), pa.array(stop, pa.int32())],
-                                                 names=["least", "doc_id", "start", "stop"])
+                                                 names=["key", "doc_id", "start", "stop"])
 
     ship_package(documents.sparkSession)
-    return documents.mapInArrow(cut, "least bigint, doc_id bigint, start int, stop int")
+    return documents.mapInArrow(cut, "key bigint, doc_id bigint, start int, stop int")
 
 
 def _run_rows(texts: DataFrame) -> DataFrame:
-    """``run`` (hash), ``doc_id``, ``start`` and ``stop`` of every run of LENGTH shingles that lies in ``spans`` of all hash functions.
+    """``run`` (hash), ``doc_id``, ``start`` and ``stop`` of every run of RUN shingles that lies in windows of ``spans``.
 
-    ``texts`` has ``doc_id``, ``text`` and ``spans`` (start, stop, hash).
+    ``texts`` has ``doc_id``, ``text`` and ``spans`` (start, stop).
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, words in each_piece(batch.column(1), SPACED):
                 spans = batch.column(2).slice(row, end - row)
                 begin = np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy())
-                start, stop, salt = (spans.flatten().field(i).to_numpy() for i in range(3))
-                steps = np.zeros((HASHES, len(words.starts) + 1), np.int32)
-                np.add.at(steps, (salt, begin + start), 1)
-                np.add.at(steps, (salt, begin + stop - LENGTH + 1), -1)
-                first, runs = words.windows(LENGTH + SHINGLE - 1)
-                inside = (np.cumsum(steps, 1) > 0).all(0)[first]
+                start, stop = (spans.flatten().field(i).to_numpy() for i in range(2))
+                steps = np.zeros(len(words.starts) + 1, np.int64)
+                np.add.at(steps, begin + start, 1)
+                np.add.at(steps, begin + stop, -1)
+                covered = np.append(0, np.cumsum(np.cumsum(steps) > 0))
+                first, runs = words.windows(RUN + SHINGLE - 1)
+                inside = covered[first + RUN] - covered[first] == RUN
                 first, runs = first[inside], runs[inside]
                 text = np.searchsorted(words.bounds, first, side="right") - 1
                 at = first - words.bounds[text]
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(text + row)), pa.array(at, pa.int32()), pa.array(at + LENGTH, pa.int32())],
-                                                 names=["run", "doc_id", "start", "stop"])
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), batch.column(0).take(pa.array(text + row)), pa.array(at, pa.int32()), pa.array(at + RUN, pa.int32())],
+                                                 names=["key", "doc_id", "start", "stop"])
 
-    return texts.mapInArrow(cut, "run bigint, doc_id bigint, start int, stop int")
+    return texts.mapInArrow(cut, "key bigint, doc_id bigint, start int, stop int")
 
 
-def _with_first(rows: DataFrame, key: str) -> DataFrame:
+def _with_first(rows: DataFrame) -> DataFrame:
     """Rows whose ``key`` several documents hold, with ``source_id``, the first of them, and ``n``, the rows of the key."""
-    first = rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n")).where("source_id < last_id").drop("last_id")
-    return rows.join(first, key)
+    first = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n")).where("source_id < last_id").drop("last_id")
+    return rows.join(first, "key")
 
 
 def _repeated(shingles: np.ndarray, source: np.ndarray, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Word spans within the given shingle spans where runs of LENGTH shingles are similar to ``source``.
+    """Word spans around the given shingle spans where runs of LENGTH shingles are similar to ``source``.
 
     Two sets of equal size with a Jaccard similarity s share 2s / (1 + s) of their members.
     """
@@ -117,42 +118,78 @@ def _repeated(shingles: np.ndarray, source: np.ndarray, spans: list[tuple[int, i
         yield int(own[0]), int(own[-1]) + SHINGLE
 
 
-def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Passages of 50 and more words that an earlier document (one of smaller id) also holds.
+def _each_text(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every different text of a column: the rows that hold it and its shingles, as 32-bit hashes."""
+    coded = column.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    holders = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[holders], np.arange(len(coded.dictionary) + 1))
+    for row, _, words in each_piece(coded.dictionary, SPACED):
+        at, hashes = words.windows(SHINGLE)
+        for i, own in enumerate(np.split(hashes.astype(np.uint32), np.searchsorted(at, words.bounds[1:-1])), row):
+            yield holders[bounds[i]:bounds[i + 1]], own
 
-    Returns ``doc_id``, ``source_id`` (the earlier document), ``start_word`` and ``end_word``.
-    A null text or id takes no part, nor do repetitions inside one document or among rows that
-    share an id.
+
+def _compare(rows: DataFrame, shared: DataFrame, margin: int = 0) -> DataFrame:
+    """Passages that documents share with the first holder of their keys.
+
+    Of the first holder only the shingles of the intervals with those keys are sent to the
+    other document, widened by ``margin`` shingles on both sides like that one's own.
     """
-    spark = documents.sparkSession
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    windows = materialize(spark, _window_rows(rows), "compact-windows")
-    shared = materialize(spark, _with_first(windows, "least").withColumn("hash", F.col("least").bitwiseAND(3).cast("int")).drop("least"), "shared-windows")
-    # A document has no more windows than words, so its lists are bounded by its length.
-    spans = F.collect_set(F.struct("start", "stop")).alias("spans")
-    crowded = materialize(spark, shared.where("n > 2").groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop", "hash")).alias("spans")), "crowded-windows")
-    texts = split_by_ids(rows, "doc_id", crowded.select("doc_id"))[0].join(crowded, "doc_id").select("doc_id", "text", "spans")
-    runs = _with_first(materialize(spark, _run_rows(texts), "passage-runs"), "run").drop("run")
-    pairs = materialize(spark, shared.drop("hash").unionByName(runs).where("doc_id > source_id").groupBy("doc_id", "source_id").agg(spans), "passage-pairs")
-    sources = split_by_ids(rows, "doc_id", pairs.select("source_id"))[0].select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    both = pairs.join(sources, "source_id").join(split_by_ids(rows, "doc_id", pairs.select("doc_id"))[0], "doc_id").select("doc_id", "source_id", "spans", "text", "source_text")
-
-    def shingles(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, words in each_piece(column, SPACED):
-            at, hashes = words.windows(SHINGLE)
-            yield from np.split(hashes, np.searchsorted(at, words.bounds[1:-1]))
+    # A key that the first holder has several times stands for all that lies between.
+    held = shared.where("doc_id = source_id").groupBy("key").agg(F.min("start").alias("source_start"), F.max("stop").alias("source_stop"))
+    spans = lambda start, stop: F.collect_set(F.struct(F.greatest(F.col(start) - margin, F.lit(0)).alias("start"), (F.col(stop) + margin).alias("stop")))
+    pairs = materialize(rows.sparkSession, shared.where("doc_id > source_id").join(held, "key").groupBy("doc_id", "source_id")
+                        .agg(spans("start", "stop").alias("spans"), spans("source_start", "source_stop").alias("source_spans")), "passage-pairs")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [b""] * batch.num_rows
+            for holders, source in _each_text(batch.column(4)):
+                for i in holders:
+                    found[i] = np.unique(np.concatenate([source[s["start"]:s["stop"]] for s in batch.column(3)[i].as_py()])).tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], names=["doc_id", "source_id", "spans", "source"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for i, (own, source) in enumerate(zip(shingles(batch.column(3)), shingles(batch.column(4)), strict=True)):
-                spans = [(s["start"], s["stop"]) for s in batch.column(2)[i].as_py()]
-                out += [(i, *span) for span in _repeated(own, source, spans)]
+            for holders, own in _each_text(batch.column(4)):
+                for i in holders:
+                    spans = [(s["start"], s["stop"]) for s in batch.column(2)[i].as_py()]
+                    out += [(i, *span) for span in _repeated(own, np.frombuffer(batch.column(3)[i].as_py(), np.uint32), spans)]
             at = pa.array([x[0] for x in out], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array([x[1] for x in out], pa.int64()), pa.array([x[2] for x in out], pa.int64())],
                                              names=["doc_id", "source_id", "start_word", "end_word"])
 
-    return both.mapInArrow(compare, "doc_id bigint, source_id bigint, start_word bigint, end_word bigint").distinct()
+    sources = split_by_ids(rows, "doc_id", pairs.select("source_id"))[0].withColumnRenamed("doc_id", "source_id")
+    intervals = "array<struct<start: int, stop: int>>"
+    sent = pairs.join(sources, "source_id").select("doc_id", "source_id", "spans", "source_spans", "text").mapInArrow(cut, f"doc_id bigint, source_id bigint, spans {intervals}, source binary")
+    both = sent.join(split_by_ids(rows, "doc_id", pairs.select("doc_id"))[0], "doc_id").select("doc_id", "source_id", "spans", "source", "text")
+    return both.mapInArrow(compare, "doc_id bigint, source_id bigint, start_word bigint, end_word bigint")
+
+
+def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Passages of 50 and more words that an earlier document (one of smaller id) also holds.
+
+    Returns ``doc_id``, ``source_id`` (the earlier document), ``start_word`` and ``end_word``.
+    A null text or id takes no part, nor do repetitions inside one document or among rows that
+    share an id.
+    """
+    spark = documents.sparkSession
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
+    windows = materialize(spark, _window_rows(rows), "compact-windows")
+    shared = materialize(spark, _with_first(windows), "shared-windows")
+    found = materialize(spark, _compare(rows, shared), "first-passages")
+    # Windows with further holders that the first did not explain: their documents meet again by equal runs.
+    crowded = shared.where("n > 2")
+    explained = found.select(F.col("doc_id").alias("found_id"), "start_word", "end_word")
+    within = (F.col("doc_id") == F.col("found_id")) & (F.col("start_word") <= F.col("start")) & (F.col("stop") + SHINGLE - 1 <= F.col("end_word"))
+    open_keys = crowded.where("doc_id > source_id").join(explained, within, "left_anti").select("key").distinct()
+    # A document has no more windows than words, so its list is bounded by its length.
+    spans = materialize(spark, crowded.join(open_keys, "key", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "open-windows")
+    texts = split_by_ids(rows, "doc_id", spans.select("doc_id"))[0].join(spans, "doc_id").select("doc_id", "text", "spans")
+    runs = materialize(spark, _with_first(materialize(spark, _run_rows(texts), "passage-runs")), "shared-runs")
+    return found.unionByName(_compare(rows, runs, LENGTH)).distinct()
 
 
 def _without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
