@@ -55,9 +55,10 @@ LAYOUTS = (
 
 
 def field_paths(value: object, at: str = "") -> set[str]:
-    """Paths of all leaves, with ``[]`` for list elements."""
+    """Paths of all leaves, with ``[]`` for list elements; a backslash marks ``.`` and ``[`` inside names."""
     if isinstance(value, dict) and value:
-        return set().union(*(field_paths(v, f"{at}.{k}" if at else k) for k, v in value.items()))
+        names = {k: re.sub(r"([\\.\[])", r"\\\1", k) for k in value}
+        return set().union(*(field_paths(v, f"{at}.{names[k]}" if at else names[k]) for k, v in value.items()))
     if isinstance(value, list) and value:
         return set().union(*(field_paths(v, f"{at}[]") for v in value))
     return {at}
@@ -65,24 +66,31 @@ def field_paths(value: object, at: str = "") -> set[str]:
 
 def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
     """A short hash of a set of field paths, whatever their order."""
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+    return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8", "surrogatepass")).hexdigest()[:16]
+
+
+def _text(value: object) -> str:
+    """A field's text; null is empty, and half a surrogate pair becomes U+FFFD, as UTF-8 can't hold it."""
+    text = "" if value is None else str(value)
+    return text if text.isascii() else text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """One row for each turn of each JSON record: the record's other columns, ``layout``, ``part``, ``role``, ``text``.
 
     ``layout`` is the fingerprint and ``part`` the turn's number in its record.  A null text
-    or role counts as empty.  A record of no known layout, or that is no JSON object, gives
-    one row with null role and text, so that nothing is lost unseen.
+    or role counts as empty.  A record of no known layout, that is no JSON object or is nested
+    too deeply to be read, gives one row with null role and text, so that nothing is lost unseen.
+    Repeated records each give their rows; input columns of the added names are replaced.
     """
     known = {fingerprint(layout.paths): layout for layout in layouts}
 
     def read(line: str | None) -> tuple[str | None, list[dict[str, str | None]]]:
         try:
             value = json.loads(line or "")
-        except ValueError:
+            name = fingerprint(field_paths(value))
+        except (ValueError, RecursionError):
             return None, [{"role": None, "text": None}]
-        name = fingerprint(field_paths(value))
         layout = known.get(name)
         if layout is None or not isinstance(value, dict):
             return name, [{"role": None, "text": None}]
@@ -90,7 +98,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
             found = [(role, value[field]) for role, field in layout.fixed]
         else:
             found = [(turn.get(layout.role), turn.get(layout.text)) for turn in (value[layout.turns] if layout.turns else [value])]
-        return name, [{"role": SPEAKERS.get(str(role or ""), str(role or "")), "text": str("" if text is None else text)} for role, text in found]
+        return name, [{"role": SPEAKERS.get(_text(role), _text(role)), "text": _text(text)} for role, text in found]
 
     keep = [c for c in records.columns if c != record and c not in ("layout", "part", "role", "text", "turns__")]
     read_all = lambda column: list(zip(*map(read, column.to_pylist()), strict=True))

@@ -25,7 +25,9 @@ from lodestar.session import read_table
 THRESHOLD = 0.2
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|title|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    # A list of choices ends with its last choice, whether or not it is closed.
+    r"|<select\b[^>]*>(?:[^<]|</?(?:option|optgroup)\b[^>]*>)*+(?:</select\s*>)?"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*(?:>|\Z)|([^<]+|<)", re.IGNORECASE | re.DOTALL)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,14 +36,19 @@ _LEFT_OUT = set("nav footer aside form menu dialog button fieldset".split())
 _NEVER_WRAP = _LEFT_OUT - {"form", "fieldset"}
 _COMMENTS = set("comment comments commentlist respond reply replies disqus".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)\s*+(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: Deeper elements count as neighbours, as in browsers, so that unclosed tags don't pile up.
+_DEPTH = 512
 #: Words in a class, id or role that mark what is not the article.
 _FURNITURE = set(
     "ad ads advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb "
     "breadcrumbs pagination pager footer contentinfo sidebar complementary aside widget comment comments commentlist respond reply replies disqus cookie "
     "cookies consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login search share "
     "sharing social related recommended toolbar masthead topbar skip".split())
+#: Words that an id may add to them and still mean the same.
+_PARTS = set("area articles bar block box container content form inner links list main page post posts section site stories thread wrap wrapper".split()) | {""}
 _PLAIN = set("html body h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre".split()) | {""}
+_TITLED = set("h1 h2 h3 h4 h5 h6 section".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؛،]")
 
 
@@ -53,6 +60,22 @@ class Block(NamedTuple):
     holders: tuple[int, ...]
 
 
+def _named(tag: str, attributes: str) -> set[str]:
+    """Words of an element's class, id and role.
+
+    Ids of headings and sections are often made from a title ("search-and-rescue").  So a
+    heading's id says nothing, and a section's only if all its words name page furniture.
+    """
+    named: set[str] = set()
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            words = set(re.split(r"[^a-z]+", "".join(values).lower()))
+            if name != "id" or tag not in _TITLED or tag == "section" and words <= _FURNITURE | _PARTS:
+                named |= words
+    return named
+
+
 def _left_out(found: list[Block], marked: dict[int, bool], titled: set[int], articles: set[int]) -> set[int]:
     """The marked elements without those that wrap the article: its own element or, on a page without one, most of the text.
 
@@ -73,10 +96,19 @@ def _left_out(found: list[Block], marked: dict[int, bool], titled: set[int], art
     if within and within[longest := max(within, key=within.get)] > free:
         wraps.update(*(b.holders[:b.holders.index(longest)] for b in rest if longest in b.holders))
         stated = True
-    for n in [] if stated else sorted(marked.keys() - never, reverse=True):  # inner elements first
-        inner = sum(len(b.text) for b in rest if n in b.holders and all(m <= n or m not in marked or m in wraps for m in b.holders))
-        if 2 * inner > total:
-            wraps.add(n)
+    if not stated:
+        # Text counts for the innermost marked element around it, and further out only through those that wrap.
+        inner, outer = Counter(), {}
+        for block in rest:
+            around = [n for n in block.holders if n in marked]
+            outer.update(zip(around[1:], around, strict=False))
+            if around:
+                inner[around[-1]] += len(block.text)
+        for n in sorted(marked, reverse=True):  # inner elements first
+            if 2 * inner[n] > total:
+                wraps.add(n)
+                if n in outer:
+                    inner[outer[n]] += inner[n]
     return marked.keys() - (wraps - never)
 
 
@@ -111,7 +143,9 @@ def blocks(page: str) -> list[Block]:
             elif tag == "br":
                 texts.append(" ")
             continue
-        named = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())} if "=" in attributes else set()
+        if tag == "head":  # what it may hold is never shown, and it may end without a tag
+            continue
+        named = _named(tag, attributes) if "=" in attributes else set()
         if tag in _INLINE and not named & _FURNITURE and not (closing and stack and stack[-1][0] == tag):
             continue
         end_block()
@@ -124,6 +158,8 @@ def blocks(page: str) -> list[Block]:
         closes = _CLOSES.get(tag, set())
         while stack and (stack[-1][0] == "p" or stack[-1][0] in closes):  # these elements end where the next begins
             stack.pop()
+        if len(stack) >= _DEPTH:
+            stack.pop()
         number += 1
         if tag not in ("html", "body"):
             own = any(t in ("article", "main") for t, _ in stack)
