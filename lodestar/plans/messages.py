@@ -256,6 +256,55 @@ def late_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select(*MESSAGE_KEYS, "published_at", "latest_before", lag.alias("lag_seconds"))
 
 
+AUDIT_TOPIC_OFFSETS_SQL = (
+    f"WITH d AS ({_DECODED_SQL}), o AS (SELECT topic_partition, msg_offset, count(*) AS n FROM health_messages GROUP BY 1, 2), "
+    "s AS (SELECT o.*, CASE WHEN d.msg_offset IS NULL THEN 'invalid' ELSE 'valid' END AS status FROM o LEFT JOIN d USING (topic_partition, msg_offset)), "
+    "r AS (SELECT *, msg_offset - row_number() OVER (PARTITION BY topic_partition, status ORDER BY msg_offset) AS run, "
+    "lag(msg_offset) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS before FROM s) "
+    "SELECT topic_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, status, CAST(sum(n) AS BIGINT) AS deliveries "
+    "FROM r GROUP BY topic_partition, status, run UNION ALL "
+    "SELECT topic_partition, before + 1, msg_offset - 1, 'missing', 0 FROM r WHERE before < msg_offset - 1")
+
+
+def offset_runs(deliveries: DataFrame) -> DataFrame:
+    """Longest runs of offsets that are all 'valid', 'invalid' or 'missing', by partition.
+
+    ``deliveries`` has a row for each received message: its keys and ``is_valid``.  The
+    offset before each one is a distributed prefix maximum, so a busy partition isn't sorted
+    in one task, and a gap costs one row however long it is.
+    """
+    offsets = deliveries.groupBy(*MESSAGE_KEYS).agg(F.bool_or("is_valid").alias("is_valid"), F.count("*").alias("deliveries"))
+    # Offset and status in one number, so that the largest earlier one tells both.
+    marked = offsets.withColumn("_at", F.col("msg_offset").cast("decimal(20,0)") * 2 + F.col("is_valid").cast("int"))
+    known = prefix_max(marked, ["msg_offset"], "_at", "_before", partition_by=["topic_partition"])
+    before = F.floor(F.col("_before") / 2).cast("bigint")
+    same = (before == F.col("msg_offset") - 1) & (F.col("_before") % 2 == F.col("is_valid").cast("int"))
+    begins = known.withColumn("_gap", before + 1).withColumn("_begin", F.when(~F.coalesce(same, F.lit(False)), F.col("msg_offset")))
+    runs = prefix_max(begins, ["msg_offset"], "_begin", "_earlier", partition_by=["topic_partition"])
+    received = (runs.groupBy("topic_partition", F.coalesce("_begin", "_earlier").alias("first_offset"))
+                .agg(F.max("msg_offset").alias("last_offset"), F.when(F.bool_or("is_valid"), "valid").otherwise("invalid").alias("status"), F.sum("deliveries").alias("deliveries")))
+    missing = runs.where(F.col("_gap") < F.col("msg_offset")).select(
+        "topic_partition", F.col("_gap").alias("first_offset"), (F.col("msg_offset") - 1).alias("last_offset"), F.lit("missing").alias("status"), F.lit(0).cast("bigint").alias("deliveries"))
+    return received.unionByName(missing)
+
+
+def audit_messages(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet", max_files_per_trigger: int | None = None, **topics: str) -> DataFrame:
+    """Take in what has newly arrived at ``source`` and account for all offsets received so far.
+
+    Progress and the judged deliveries are kept under ``out_dir``.  Its folder sink commits
+    each micro-batch once, so a run after a stop neither loses nor repeats a message.
+    """
+    messages = read_messages(spark, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger, **topics)
+    judged = decode_records(messages, SURVEY_FEATURES, key="id").select(*MESSAGE_KEYS, "is_valid")
+    write_messages(judged, f"{out_dir}/deliveries", f"{out_dir}/checkpoint", fmt="parquet").awaitTermination()
+    return offset_runs(spark.read.schema(judged.schema).parquet(f"{out_dir}/deliveries"))
+
+
+def audit_topic_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which runs of the record topic's offsets can be scored, are rejected or never arrived, to decide what to replay."""
+    return audit_messages(spark, table_path(tables_dir, "health_messages"), work_path(spark, "offset-audit"))
+
+
 SURVEY_MESSAGE_DRIFT_SQL = (
     "WITH s AS (UNPIVOT (SELECT DISTINCT ON (row_no) " + ", ".join(f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
     f"THEN CAST(trim({c}) AS DOUBLE) END AS {c}" for c in SURVEY_FEATURES) + f" FROM health_survey) ON {', '.join(SURVEY_FEATURES)} INTO NAME feature VALUE v), "

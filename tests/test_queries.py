@@ -40,6 +40,7 @@ CASES = [
     (ratings.merge_rating_lines, ratings.MERGE_RATING_LINES_SQL),
     (recommend.similar_movies, recommend.SIMILAR_MOVIES_SQL),
     (messages.survey_message_drift, messages.SURVEY_MESSAGE_DRIFT_SQL),
+    (messages.audit_topic_offsets, messages.AUDIT_TOPIC_OFFSETS_SQL),
     (messages.late_topic_messages, messages.LATE_TOPIC_MESSAGES_SQL),
 ]
 
