@@ -97,6 +97,24 @@ def test_redelivered_messages_collapse_across_micro_batches(spark, small):
     assert keys.count() == expected > 0
 
 
+def _same_search_by_depth(spark, tables, estimator):
+    from lodestar.operators.classifiers import grid_search, staged_depth_search
+
+    data = classify.classifier_data(spark, tables)
+    grid = {"maxBins": [25], "maxDepth": [2, 6], "impurity": ["gini"]}
+    args = (spark, data.fit, classify.LABEL, classify.SURVEY_FEATURES, estimator, grid, "fold", classify.FOLDS)
+    expected, found = grid_search(*args), staged_depth_search(*args)
+    assert found.best == expected.best
+    for a, b in zip(found.table.collect(), expected.table.collect(), strict=True):
+        assert a.maxDepth == b.maxDepth and a.mean_auc == pytest.approx(b.mean_auc, abs=1e-12)
+
+
+def test_tree_depths_from_one_fit_equal_cross_validation(spark, small):
+    from lodestar.operators.classifiers import decision_tree
+
+    _same_search_by_depth(spark, small, decision_tree())
+
+
 def test_staged_boosting_search_equals_cross_validation(spark, small):
     from lodestar.operators.classifiers import boosted_trees, grid_search, staged_boosting_search
     data = classify.classifier_data(spark, small)
