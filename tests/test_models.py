@@ -115,6 +115,12 @@ def test_tree_depths_from_one_fit_equal_cross_validation(spark, small):
     _same_search_by_depth(spark, small, decision_tree())
 
 
+def test_forest_depths_from_one_fit_equal_cross_validation(spark, small):
+    from lodestar.operators.classifiers import random_forest
+
+    _same_search_by_depth(spark, small, random_forest(num_trees=2, seed=0))
+
+
 def test_staged_boosting_search_equals_cross_validation(spark, small):
     from lodestar.operators.classifiers import boosted_trees, grid_search, staged_boosting_search
     data = classify.classifier_data(spark, small)
