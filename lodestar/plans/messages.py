@@ -199,12 +199,20 @@ def survey_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("row_no", LABEL).dropDuplicates(["row_no"])
 
 
+def labelled_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Predictions whose ``id`` is the ``row_no`` of a labelled survey row, with its label.
+
+    Both sides are shuffled: the survey compresses so well that its file size passes for a small
+    table, and a broadcast would bring the labels of all its rows to the driver.
+    """
+    truth = labels.where(F.col(LABEL).isNotNull()).withColumnRenamed("row_no", "id")
+    return predictions.join(truth.hint("merge"), "id")
+
+
 def stream_prediction_report(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Per-class report of the streamed predictions against the survey's smoker labels."""
     predictions = score_message_stream(spark, tables_dir, model_path)
-    truth = survey_labels(spark, tables_dir).withColumnRenamed("row_no", "id")
-    pairs = predictions.join(truth, "id").filter(F.col(LABEL).isNotNull())
-    return class_report(pairs, LABEL, "predicted_label")
+    return class_report(labelled_predictions(predictions, survey_labels(spark, tables_dir)), LABEL, "predicted_label")
 
 
 MESSAGE_DELIVERY_REPORT_SQL = (

@@ -46,3 +46,11 @@ def test_numbering_window_is_partitioned_by_bucket(spark):
     # the only single-partition exchange feeds the per-bucket totals, not the rows
     for block in plan.split("Exchange SinglePartition")[1:]:
         assert "_lodestar_bucket_total" in block.split("Exchange")[0] or "partial_sum" in block
+
+
+def test_survey_labels_are_not_sent_to_the_driver(spark):
+    predictions = spark.createDataFrame([(1, 1.0), (2, 0.0), (3, 1.0), (9, 1.0)], "id long, predicted_label double")
+    labels = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, None), (4, 0.0)], "row_no long, Smoker double")
+    pairs = messages.labelled_predictions(predictions, labels)
+    assert sorted((r["id"], r["predicted_label"], r["Smoker"]) for r in pairs.collect()) == [(1, 1.0, 1.0), (2, 0.0, 1.0)]
+    assert "Broadcast" not in _plan(pairs)
