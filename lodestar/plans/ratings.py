@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import unit_hash_sql
 from lodestar.operators.ordering import add_row_id, prefix_max
-from lodestar.operators.sampling import fold_sides, kfold_split, latest_holdout, per_user_holdouts, random_split
+from lodestar.operators.sampling import fold_sides, holdout_sides, kfold_split, latest_holdout, mark_user_holdouts, random_split
 from lodestar.session import read_table, work_path
 from lodestar.sources.csv import read_tsv_sets, write_tsv_sets
 from lodestar.sources.text import IngestResult, ingest_lines
@@ -194,18 +194,26 @@ def make_rating_folds(spark: SparkSession, tables_dir: str, path: str | None = N
     return back.select(F.col("fold").cast("int").alias("fold"), "side", *RATING_COLUMNS)
 
 
+def marked_holdouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row once, with the per-user holdouts that test it as the bits of ``tested``."""
+    ranges = {name: (lo, hi) for name, lo, hi in USER_HOLDOUTS}
+    return mark_user_holdouts(ratings_raw(spark, tables_dir), "user_id", FILE_ORDER, ranges, HOLDOUT_CAP)
+
+
+def place_in_holdouts(marked: DataFrame) -> DataFrame:
+    return holdout_sides(marked, [name for name, _, _ in USER_HOLDOUTS]).select("holdout", "side", *RATING_COLUMNS)
+
+
 def user_holdout_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row once per per-user holdout ('ua', 'ub') with its side."""
-    ranges = {name: (lo, hi) for name, lo, hi in USER_HOLDOUTS}
-    sets = per_user_holdouts(ratings_raw(spark, tables_dir), "user_id", FILE_ORDER, ranges, HOLDOUT_CAP)
-    return sets.select("holdout", "side", *RATING_COLUMNS)
+    return place_in_holdouts(marked_holdouts(spark, tables_dir))
 
 
 def make_user_holdouts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the base and test sets of both per-user holdouts; return their rows as written."""
     target = path or work_path(spark, "user-holdouts")
-    write_tsv_sets(user_holdout_sets(spark, tables_dir), target, ["holdout", "side"], ["user_id", "movie_id"],
-                   RATING_COLUMNS)
+    write_tsv_sets(marked_holdouts(spark, tables_dir), target, ["holdout", "side"], ["user_id", "movie_id"],
+                   RATING_COLUMNS, place=place_in_holdouts)
     return read_tsv_sets(spark, target, RATING_SCHEMA).select("holdout", "side", *RATING_COLUMNS)
 
 

@@ -1,6 +1,8 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from lodestar.operators.sampling import hash_folds, random_split, stratified_split
+from lodestar.operators.sampling import hash_folds, mark_user_holdouts, random_split, stratified_split
 
 
 def test_random_split_weights_and_stability(spark):
@@ -42,3 +44,26 @@ def test_stratified_split_unlisted_and_null_strata_go_to_holdout(spark):
     ones = by[(1.0, "train")] + by[(1.0, "holdout")]
     assert abs(by[(1.0, "train")] - 0.5 * ones) <= 4 * (0.25 * ones) ** 0.5 + 1
     assert split.filter(F.col("split").isNull()).count() == 0
+
+
+def test_capped_holdouts_number_only_the_beginning(spark):
+    # Users with few or many rows, and every 50th row twice.
+    rows = [(n % (3 + n % 60), n) for n in range(600)]
+    rows += rows[::50]
+    df = spark.createDataFrame(rows, "user long, seq long").repartition(3)
+    # The first holdout is full early, so that later rows are left alone; no user reaches the third.
+    for ranges in ({"a": (1, 2), "b": (3, 4)}, {"a": (1, 2), "c": (900, 901)}):
+        expected, seen, full = Counter(), Counter(), Counter()
+        for user, seq in sorted(rows, key=lambda r: r[1]):
+            seen[user] += 1
+            tested = 0
+            for i, (name, (start, stop)) in enumerate(ranges.items()):
+                if start <= seen[user] <= stop and full[name] < 5:
+                    full[name] += 1
+                    tested |= 1 << i
+            expected[user, seq, tested] += 1
+        marked = mark_user_holdouts(df, "user", ["seq"], ranges, max_test=5)
+        assert Counter(map(tuple, marked.collect())) == expected
+        copied = [f for f in marked.inputFiles() if "distinct-rows" in f]
+        numbered = spark.read.parquet(*copied).count()
+        assert numbered < 150 if "b" in ranges else numbered == 600
